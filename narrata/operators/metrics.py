@@ -307,3 +307,56 @@ def orders_by_quarter(fact: DataFrame, dates: DataFrame) -> DataFrame:
         count_true("is_late_delivery").alias("late_orders"),
         F.avg("rating").alias("avg_rating"),
     )
+
+
+def delay_quantiles_by_brand(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per brand with a known delay: exact count, approximate median and p90.
+
+    ``percentile_approx`` merges per-task sketches, so a brand holding a third
+    of all orders is still summarized in parallel; the returned values are
+    delays of the brand with rank error at most ``1/accuracy`` of its count.
+    """
+    known = silver.where(F.col("delay_days").isNotNull())
+    q = F.percentile_approx("delay_days", [0.5, 0.9], accuracy)
+    return known.groupBy("vehicle_brand").agg(
+        F.count(F.lit(1)).alias("known_delays"), q.alias("q")
+    ).select(
+        "vehicle_brand", "known_delays",
+        F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"),
+    )
+
+
+def approx_distinct_vehicles_by_country(silver: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+    """Distinct (brand, model, colour) triples per country.
+
+    A HyperLogLog++ sketch per country (``approx_count_distinct``, relative
+    error ``rsd``) answers large countries in one pass; where the sketch
+    reports fewer than ``exact_below`` triples the count is replaced by an
+    exact one, computed by a two-level aggregation whose first level only
+    keeps one row per (country, triple).
+    """
+    triple = F.struct("vehicle_brand", "vehicle_model", "vehicle_color")
+    sketch = silver.groupBy("country").agg(F.approx_count_distinct(triple, rsd).alias("approx"))
+    exact = (
+        silver.select("country", triple.alias("t")).distinct().groupBy("country")
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return sketch.join(exact, "country").select(
+        "country",
+        F.when(F.col("approx") < exact_below, F.col("exact")).otherwise(F.col("approx"))
+        .cast("long").alias("distinct_vehicles"),
+    )
+
+
+def approx_top_models(silver: DataFrame, support: float = 0.01) -> DataFrame:
+    """(brand, model) pairs holding at least ``support`` of all orders.
+
+    Counts come from one partially aggregated group-by (one row per pair per
+    task before the shuffle), so they are exact; the total is summed over that
+    small aggregate.
+    """
+    pairs = silver.groupBy("vehicle_brand", "vehicle_model").agg(F.count(F.lit(1)).alias("est_orders"))
+    total = F.sum("est_orders").over(Window.partitionBy())
+    return pairs.withColumn("__total", total).where(
+        F.col("est_orders") >= F.lit(support) * F.col("__total")
+    ).drop("__total")

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from narrata import grammar as g
 from narrata.operators import files, metrics, star
-from narrata.operators.bronze import bronze_lines, lines_of_bronze
-from narrata.plans import refresh
+from narrata.operators.bronze import bronze_lines
+from narrata.operators import questions as q
+from narrata.plans import answers, refresh
 from narrata.plans.silver import SilverParts, build_silver
 from narrata.sources.catalog import create_layers, overwrite_table, overwrite_tables
-from narrata.sources.inputs import narrative_lines
+from narrata.sources.inputs import narrative_lines, read_input
 
 
 def _parts(spark: SparkSession, folder: str) -> SilverParts:
@@ -244,3 +245,91 @@ def orders_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild bronze, silver, star and gold tables from the landed lines."""
     return refresh.refresh_all(spark, narrative_lines(spark, folder))
+
+
+def delay_quantiles_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.delay_quantiles_by_brand(_silver(spark, folder))
+
+
+def approx_distinct_vehicles_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.approx_distinct_vehicles_by_country(_silver(spark, folder))
+
+
+def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.approx_top_models(_silver(spark, folder))
+
+
+# --- questions and model replies ---------------------------------------------
+
+
+def _questions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "chat_questions")
+
+
+def _replies(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "model_replies")
+
+
+def _targets(spark: SparkSession, folder: str) -> DataFrame:
+    return read_input(spark, folder, "prompt_targets")
+
+
+def _screened(spark: SparkSession, folder: str) -> DataFrame:
+    sqls = q.extract_sql(q.extract_completion(_replies(spark, folder)))
+    return q.screen_sql(sqls, _targets(spark, folder))
+
+
+def _allowed(spark: SparkSession, folder: str) -> str:
+    row = q.allowed_table(_targets(spark, folder)).first()
+    return row["allowed_table"] if row else ""
+
+
+def build_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """One prompt and JSON model request per answerable question."""
+    return q.build_prompts(_questions(spark, folder), _targets(spark, folder))
+
+
+def extract_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """First choice's text of every distinct logged model reply."""
+    return q.extract_completion(_replies(spark, folder))
+
+
+def extract_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL statement in every distinct logged model reply."""
+    return q.extract_sql(q.extract_completion(_replies(spark, folder)))
+
+
+def screen_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Text screen of every extracted statement."""
+    return _screened(spark, folder)
+
+
+def latest_reply_per_question(spark: SparkSession, folder: str) -> DataFrame:
+    return q.latest_reply_per_question(_replies(spark, folder))
+
+
+def reply_outcomes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return q.reply_outcomes_by_day(_replies(spark, folder))
+
+
+def reply_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return q.reply_latency_quantiles(_replies(spark, folder))
+
+
+def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
+    return q.unanswered_questions(_questions(spark, folder), _replies(spark, folder), _screened(spark, folder))
+
+
+def question_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return q.question_frequency(_questions(spark, folder))
+
+
+def run_screened_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh silver, then check and run every accepted logged statement on it."""
+    silver_orders(spark, folder)
+    return answers.run_screened(spark, _screened(spark, folder), _allowed(spark, folder))
+
+
+def sql_relation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Relations read by every accepted logged statement, flagged when not allowed."""
+    return answers.relation_audit(spark, _screened(spark, folder), _allowed(spark, folder))

@@ -398,3 +398,82 @@ SELECT p.file_name, CAST(p.deliveries AS BIGINT) AS deliveries, p.first_mtime, p
        (SELECT count(DISTINCT pairs) FROM sets s WHERE s.file_name = p.file_name) = 1 AS same_content
 FROM paths p
 """
+
+# --- model replies -----------------------------------------------------------
+
+_WS = r"[\s\v\x{85}\pZ]"
+
+REPLIES_CTE = r"""
+replies AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reply_id) AS copy FROM model_replies) WHERE copy = 1
+),
+completions AS (
+    SELECT reply_id, question_id, http_status,
+           CASE WHEN body IS NOT NULL AND json_valid(body)
+                 AND json_type(body, '$.choices[0].message.content') = 'VARCHAR'
+                THEN json_extract_string(body, '$.choices[0].message.content') ELSE '' END AS content
+    FROM replies
+),
+sqls AS (
+    SELECT reply_id, question_id,
+           regexp_replace(
+               regexp_extract(replace(replace(content, '```sql', ''), '```', ''), '(?s)([sS][eE][lL][eE][cC][tT].*)$', 1),
+               '^WS+|WS+$', '', 'g') AS sql
+    FROM completions
+),
+allowed AS (
+    SELECT target_table FROM prompt_targets WHERE front_end = 'web'
+),
+screened AS (
+    SELECT s.reply_id, s.question_id, s.sql,
+           CASE WHEN s.sql = '' THEN 'empty'
+                WHEN a.target_table IS NULL OR strpos(s.sql, a.target_table) = 0 THEN 'wrong_table'
+                ELSE 'accepted' END AS status
+    FROM sqls s LEFT JOIN allowed a ON true
+)""".replace("WS", _WS)
+
+EXTRACT_COMPLETION = _with(REPLIES_CTE, "SELECT * FROM completions")
+
+EXTRACT_SQL = _with(REPLIES_CTE, "SELECT * FROM sqls")
+
+SCREEN_SQL = _with(REPLIES_CTE, "SELECT * FROM screened")
+
+LATEST_REPLY_PER_QUESTION = _with(
+    REPLIES_CTE,
+    """
+SELECT question_id, reply_id, attempt, http_status,
+       coalesce(http_status = 200, false) AND body IS NOT NULL AS answered
+FROM (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY attempt DESC, reply_id DESC) AS rn FROM replies)
+WHERE rn = 1
+""",
+)
+
+REPLY_OUTCOMES_BY_DAY = _with(
+    REPLIES_CTE,
+    """
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day,
+       CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status = 200 THEN 'ok'
+            WHEN http_status = 429 THEN 'rate_limited' ELSE 'error' END AS outcome,
+       CAST(count(*) AS BIGINT) AS attempts, CAST(count(DISTINCT question_id) AS BIGINT) AS questions
+FROM replies GROUP BY 1, 2
+""",
+)
+
+UNANSWERED_QUESTIONS = _with(
+    REPLIES_CTE,
+    """
+SELECT q.question_id, q.session_id, q.asked_at,
+       CAST((SELECT count(*) FROM replies r WHERE r.question_id = q.question_id) AS BIGINT) AS attempts
+FROM chat_questions q
+WHERE q.question_id NOT IN (SELECT question_id FROM screened WHERE status = 'accepted')
+""",
+)
+
+QUESTION_FREQUENCY = r"""
+SELECT question_norm, CAST(count(*) AS BIGINT) AS asks, CAST(count(DISTINCT session_id) AS BIGINT) AS sessions,
+       min(asked_at) AS first_asked
+FROM (SELECT trim(regexp_replace(lower(question), 'WS+', ' ', 'g'), ' ') AS question_norm, session_id, asked_at
+      FROM chat_questions)
+WHERE question_norm IS NOT NULL AND question_norm <> ''
+GROUP BY question_norm
+""".replace("WS", _WS)
