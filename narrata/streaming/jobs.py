@@ -38,7 +38,7 @@ BRONZE_SCHEMA = "value STRING, source_file STRING, file_name STRING, line_seq BI
 def input_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Input table ``name`` of ``folder`` as a file stream, oldest files first."""
     path = os.path.join(folder, f"{name}.parquet")
-    schema = spark.read.parquet(path).schema
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(path).schema
     if os.path.isdir(path):
         source, pattern = path, "*.parquet"
     else:
