@@ -13,7 +13,8 @@ file -- possibly a third of the corpus -- into one task, so the work is split:
    records that cross block borders. The carry of a block, the carries of the
    cut-less blocks after it, and the head of the next block with a cut form a
    *seam*. The next cut block is found with a bucketed following-min scan, so
-   no window holds more than ``fanout`` rows of one file.
+   no window holds more than ``fanout`` rows; the number of bucket levels is
+   chosen from the block count.
 3. **Stitch.** Each seam's fragments are joined in order, normalized and split
    again, which finds terminators that straddle a block border.
 4. **Keys.** Every group of records (a block's interior, a seam) gets a sort
@@ -39,7 +40,7 @@ from narrata.functions.text import (
     strip_leading_number,
 )
 from narrata.grammar import RECORD_TERMINATOR
-from narrata.operators.scan import exclusive_scan
+from narrata.operators.scan import exclusive_scan, levels_needed
 from narrata.session import reliable_checkpoint
 
 # Sort key of the seam after a file's last cut block (beyond any block id).
@@ -56,23 +57,24 @@ ASSEMBLED_SCHEMA = StructType(
 
 def _join_in_order(items, text_field: str):
     """Join the ``text_field`` of structs in ascending order of their first field."""
-    return F.array_join(F.transform(F.array_sort(items), lambda x: x[text_field]), " ")
+    return F.array_join(F.transform(F.sort_array(items), lambda x: x[text_field]), " ")
 
 
 def line_blocks(lines: DataFrame, block_lines: int, terminator: str) -> DataFrame:
     """One row per (file, block) with the block's pieces split at the terminator.
 
     ``lines`` has ``file_path, line_seq, value``. Lines with ``''`` or NULL value
-    are dropped and exact repeats of a line collapse (``array_distinct``), so
-    this also accepts undeduplicated input without an extra shuffle.
+    are dropped and exact repeats of a line collapse in the aggregation itself
+    (``collect_set`` hashes, also map-side), so this also accepts
+    undeduplicated input without an extra shuffle.
     """
     kept = lines.where(F.col("value") != "").select(
         "file_path",
         F.expr(f"line_seq div {int(block_lines)}").alias("block"),
         F.struct("line_seq", "value").alias("line"),
     )
-    grouped = kept.groupBy("file_path", "block").agg(F.collect_list("line").alias("lines"))
-    text = _join_in_order(F.array_distinct("lines"), "value")
+    grouped = kept.groupBy("file_path", "block").agg(F.collect_set("line").alias("lines"))
+    text = _join_in_order(F.col("lines"), "value")
     pieces = split_at_terminator(normalize_whitespace(text), terminator)
     blocks = grouped.select("file_path", "block", pieces.alias("pieces"))
     n = F.size("pieces")
@@ -103,6 +105,12 @@ def assemble_records(
     ordered by ``file_path`` and then position in file.
     """
     blocks = reliable_checkpoint(line_blocks(lines, block_lines, terminator))
+    # Counting the checkpointed blocks is a cheap scan; it bounds both scans
+    # below (a file has at most all blocks, there are at most two record groups
+    # per block), so they use only as many bucket levels as the data needs.
+    n_blocks = blocks.count()
+    per_file_depth = levels_needed(n_blocks, fanout)
+    global_depth = levels_needed(2 * n_blocks + 1, fanout)
 
     # Which seam each carry belongs to: the next block with a cut, if any.
     cut_ids = blocks.select(
@@ -110,7 +118,7 @@ def assemble_records(
     )
     next_cut = exclusive_scan(
         cut_ids, ["file_path"], ["block"], "cut_block", "next_cut", agg="min",
-        following=True, fanout=fanout, depth=1,
+        following=True, fanout=fanout, depth=per_file_depth,
     ).select("file_path", "block", F.coalesce("next_cut", F.lit(_LAST_SEAM)).alias("seam"))
 
     carries = blocks.join(next_cut, ["file_path", "block"]).select(
@@ -141,7 +149,7 @@ def assemble_records(
         seams.select("file_path", "sort_key", F.size("records").alias("n"))
     ).where("n > 0")
     offsets = exclusive_scan(
-        sizes, [], ["file_path", "sort_key"], "n", "offset", agg="sum", fanout=fanout
+        sizes, [], ["file_path", "sort_key"], "n", "offset", agg="sum", fanout=fanout, depth=global_depth
     ).select("file_path", "sort_key", "offset")
 
     interior_offsets = offsets.where(F.col("sort_key") % 2 == 1).select(

@@ -186,7 +186,9 @@ def reply_latency_quantiles(replies: DataFrame, accuracy: int = 10000) -> DataFr
     ``percentile_approx`` keeps a mergeable sketch per group; its rank error is
     at most ``1/accuracy`` of the group size.
     """
-    ok = distinct_replies(replies).where((F.col("http_status") == 200) & F.col("received_at").isNotNull())
+    # Copies of a reply are identical, so filtering before de-duplicating is
+    # equivalent and lets the filter reach the scan.
+    ok = distinct_replies(replies.where((F.col("http_status") == 200) & F.col("received_at").isNotNull()))
     latency = (F.expr("unix_micros(received_at) - unix_micros(requested_at)") / F.lit(1000.0))
     q = F.percentile_approx(latency, [0.5, 0.95], accuracy)
     return ok.groupBy(utc_date("requested_at").alias("day")).agg(

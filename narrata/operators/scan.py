@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 _AGGS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
+def levels_needed(rows: int, fanout: int) -> int:
+    """Fewest bucket levels that keep every window partition within ``fanout``
+    rows for an input of ``rows`` rows (0 when ``rows <= fanout``)."""
+    depth, capacity = 0, fanout
+    while capacity < rows:
+        depth += 1
+        capacity *= fanout
+    return depth
+
+
 def _combine(agg: str, inner: Column, outer: Column) -> Column:
     if agg == "sum":
         return F.coalesce(inner, F.lit(0)) + F.coalesce(outer, F.lit(0))

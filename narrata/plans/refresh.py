@@ -7,11 +7,14 @@ a failed run leaves the previous tables and can be rerun from the start.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from narrata import grammar as g
 from narrata.operators import metrics, star
 from narrata.operators.bronze import bronze_lines, lines_of_bronze
+from narrata.operators.clean import clean_orders, rejected_orders
 from narrata.plans.silver import build_silver
 from narrata.sources.catalog import create_layers, overwrite_table, overwrite_tables
 
@@ -32,7 +35,15 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, fmt: str = "parquet")
     """Parse bronze lines and replace the silver table and its quarantine."""
     create_layers(spark)
     parts = build_silver(lines_of_bronze(bronze))
-    return overwrite_tables({g.SILVER_TABLE: parts.silver, g.REJECTED_TABLE: parts.rejected}, fmt)
+    # Silver and quarantine are two writes of one extraction: keep it for both.
+    extracted = parts.extracted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stamp = F.current_timestamp()
+        return overwrite_tables(
+            {g.SILVER_TABLE: clean_orders(extracted, stamp), g.REJECTED_TABLE: rejected_orders(extracted)}, fmt
+        )
+    finally:
+        extracted.unpersist()
 
 
 def star_tables(silver: DataFrame) -> dict[str, DataFrame]:

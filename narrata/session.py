@@ -25,8 +25,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names, set up if missing.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    is. Only when nothing is configured (a laptop or a test) is a fresh local
-    folder created.
+    is (a cluster without it is an error). Only a local-mode session with
+    nothing configured (a laptop or a test) gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -34,6 +34,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="narrata-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
