@@ -1,11 +1,22 @@
 """Streaming jobs: continuous ingest, counts, parsing and reply screening.
 
 Each stream reads an input folder's Parquet files as a file stream (files are
-taken in arrival order), processes micro-batches with an idempotent sink (see
-``sinks``) and records progress in a checkpoint under the session's
-``spark.checkpoint.dir``. The ``(spark, folder)`` functions run the stream until
-all present input is consumed (``availableNow``) and return the final table;
-started again with more files, a stream resumes where it stopped.
+taken in arrival order) and records progress in a checkpoint under the
+session's ``spark.checkpoint.dir``:
+
+* Repeats are removed with a stateful ``dropDuplicates`` on the natural key, so
+  a row re-delivered in any later batch is dropped, and per-batch work is
+  proportional to the batch (the seen keys live in the state store; on a
+  cluster use the RocksDB state store provider).
+* Row outputs go to a catalog table through the file sink (``toTable``), which
+  commits each micro-batch exactly once, also across a stop and restart.
+* Counts are streaming aggregations in complete mode, written whole to a small
+  table each batch (idempotent); distinct counts are a second, batch-side
+  aggregation of that table.
+
+The ``(spark, folder)`` functions run a stream until all present input is
+consumed (``availableNow``) and return the result; run again after more files
+land, a stream resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -22,21 +33,28 @@ from narrata.plans.silver import build_silver
 from narrata.session import reliable_checkpoint
 from narrata.sources.catalog import create_layers
 from narrata.sources.inputs import read_input
-from narrata.streaming.sinks import append_new_keys, ensure_table, has_progress, stream_checkpoint
+from narrata.streaming.sinks import ensure_table, has_progress, overwrite_partition, stream_checkpoint
 
-LINE_KEYS_TABLE = f"{g.BRONZE_DB}.line_hour_keys"
-FILE_KEYS_TABLE = f"{g.BRONZE_DB}.file_hour_keys"
-QUESTION_KEYS_TABLE = f"{g.GOLD_DB}.question_window_keys"
-SESSION_KEYS_TABLE = f"{g.GOLD_DB}.session_window_keys"
+LINES_PER_HOUR_FILE_TABLE = f"{g.BRONZE_DB}.lines_per_hour_file"
+QUESTIONS_PER_WINDOW_SESSION_TABLE = f"{g.GOLD_DB}.questions_per_window_session"
 VERDICTS_TABLE = f"{g.GOLD_DB}.reply_verdicts"
 STREAM_SILVER_TABLE = f"{g.SILVER_DB}.car_orders_stream"
 PARSED_FILES_TABLE = f"{g.SILVER_DB}.parsed_files"
 
 BRONZE_SCHEMA = "value STRING, source_file STRING, file_name STRING, line_seq BIGINT, ingestion_ts TIMESTAMP"
+SILVER_SCHEMA = (
+    "record STRING, order_date DATE, city STRING, country STRING, vehicle_color STRING, "
+    "vehicle_brand STRING, vehicle_model STRING, transport_mode STRING, shipment_date DATE, "
+    "delay_days INT, rating INT, max_rating INT, inventory_verified BOOLEAN, payment_confirmed BOOLEAN, "
+    "delivery_duration_days INT, is_late_delivery BOOLEAN, order_key BIGINT, record_created_at TIMESTAMP"
+)
 
 
 def input_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Input table ``name`` of ``folder`` as a file stream, oldest files first."""
+    """Input table ``name`` of ``folder`` as a file stream, oldest files first.
+
+    ``<folder>/<name>.parquet`` may be one file or a folder of landed files.
+    """
     path = os.path.join(folder, f"{name}.parquet")
     schema = spark.read.option("recursiveFileLookup", "true").parquet(path).schema
     if os.path.isdir(path):
@@ -54,40 +72,69 @@ def input_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(source)
 
 
-def run_until_consumed(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
-    """Process every file present now in micro-batches, then stop."""
+def _finish(query, name: str) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream {name} failed: {query.exception()}")
+
+
+def append_until_consumed(stream: DataFrame, table: str, checkpoint: str, name: str) -> None:
+    """Append a row stream to ``table`` exactly once per micro-batch, until consumed."""
     query = (
         stream.writeStream.queryName(name)
-        .foreachBatch(handler)
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .toTable(table)
+    )
+    _finish(query, name)
+
+
+def replace_until_consumed(aggregate: DataFrame, table: str, checkpoint: str, name: str) -> None:
+    """Keep ``table`` equal to a streaming aggregate (complete mode), until consumed."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").saveAsTable(table)
+
+    query = (
+        aggregate.writeStream.queryName(name)
+        .outputMode("complete")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream {name} failed: {query.exception()}")
+    _finish(query, name)
+
+
+def _fresh(spark: SparkSession, checkpoint: str) -> bool:
+    return not has_progress(spark, checkpoint)
 
 
 # --- bronze ------------------------------------------------------------------
 
 
-def bronze_batch(batch: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch of landed lines to bronze, once per line."""
-    rows = batch.where(F.col("value") != "").select(
+def bronze_rows(lines: DataFrame) -> DataFrame:
+    """Streaming bronze rows: one per ``(file_path, line_seq)`` ever seen, value
+    not ``''``; ``ingestion_ts`` is the micro-batch time."""
+    kept = lines.where(F.col("value") != "").dropDuplicates(["file_path", "line_seq"])
+    return kept.select(
         "value",
         F.col("file_path").alias("source_file"),
         "file_name",
         "line_seq",
         F.current_timestamp().alias("ingestion_ts"),
     )
-    append_new_keys(rows, g.BRONZE_TABLE, ["source_file", "line_seq"])
 
 
 def bronze_stream(spark: SparkSession, lines: DataFrame, checkpoint: str) -> None:
-    """Ingest a stream of landed lines into bronze until consumed."""
+    """Ingest a stream of landed lines into bronze until consumed.
+
+    A new checkpoint starts a new bronze table; an existing one resumes.
+    """
     create_layers(spark)
-    ensure_table(spark, g.BRONZE_TABLE, BRONZE_SCHEMA, fresh=not has_progress(spark, checkpoint))
-    run_until_consumed(lines, bronze_batch, checkpoint, "bronze_stream_ingest")
+    ensure_table(spark, g.BRONZE_TABLE, BRONZE_SCHEMA, fresh=_fresh(spark, checkpoint))
+    append_until_consumed(bronze_rows(lines), g.BRONZE_TABLE, checkpoint, "bronze_stream_ingest")
 
 
 def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,21 +147,18 @@ def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # --- lines per hour ----------------------------------------------------------
 
 
-def hour_key_batch(batch: DataFrame, batch_id: int) -> None:
-    """Record each line and file once, in the UTC hour of its ingestion."""
-    keyed = batch.select(
-        F.window("ingested_at", "1 hour").start.alias("window_start"), "file_path", "line_seq"
+def lines_per_hour_file(lines: DataFrame) -> DataFrame:
+    """Streaming distinct lines per (UTC ingestion hour, file)."""
+    distinct = lines.dropDuplicates(["file_path", "line_seq"])
+    return distinct.groupBy(F.window("ingested_at", "1 hour").start.alias("window_start"), "file_path").agg(
+        F.count(F.lit(1)).alias("lines")
     )
-    append_new_keys(keyed, LINE_KEYS_TABLE, ["window_start", "file_path", "line_seq"])
-    append_new_keys(keyed.select("window_start", "file_path"), FILE_KEYS_TABLE, ["window_start", "file_path"])
 
 
-def lines_per_hour(spark: SparkSession) -> DataFrame:
-    """Distinct lines and files per ingestion hour, from the key tables."""
-    lines = spark.table(LINE_KEYS_TABLE).groupBy("window_start").agg(F.count(F.lit(1)).alias("lines"))
-    files = spark.table(FILE_KEYS_TABLE).groupBy("window_start").agg(F.count(F.lit(1)).alias("files"))
-    return lines.join(files, "window_start", "left").select(
-        "window_start", "lines", F.coalesce("files", F.lit(0)).cast("long").alias("files")
+def lines_per_hour(per_file: DataFrame) -> DataFrame:
+    """Lines and distinct files per hour from the per-(hour, file) counts."""
+    return per_file.groupBy("window_start").agg(
+        F.sum("lines").cast("long").alias("lines"), F.count(F.lit(1)).alias("files")
     )
 
 
@@ -122,36 +166,25 @@ def lines_ingested_per_hour_stream(spark: SparkSession, folder: str) -> DataFram
     """Streaming count of landed lines and files per hour of ingestion time."""
     create_layers(spark)
     checkpoint = stream_checkpoint(spark, "lines_per_hour", folder)
-    fresh = not has_progress(spark, checkpoint)
-    ensure_table(spark, LINE_KEYS_TABLE, "window_start TIMESTAMP, file_path STRING, line_seq BIGINT", fresh)
-    ensure_table(spark, FILE_KEYS_TABLE, "window_start TIMESTAMP, file_path STRING", fresh)
-    run_until_consumed(input_stream(spark, folder, "narrative_lines"), hour_key_batch, checkpoint, "lines_per_hour")
-    return lines_per_hour(spark)
+    stream = lines_per_hour_file(input_stream(spark, folder, "narrative_lines"))
+    replace_until_consumed(stream, LINES_PER_HOUR_FILE_TABLE, checkpoint, "lines_per_hour")
+    return lines_per_hour(spark.table(LINES_PER_HOUR_FILE_TABLE))
 
 
 # --- questions per window ----------------------------------------------------
 
 
-def question_key_batch(batch: DataFrame, batch_id: int) -> None:
-    keyed = batch.select(
-        F.window("asked_at", "15 minutes").start.alias("window_start"), "channel", "question_id", "session_id"
-    )
-    append_new_keys(keyed.drop("session_id"), QUESTION_KEYS_TABLE, ["question_id"])
-    append_new_keys(
-        keyed.select("window_start", "channel", "session_id"), SESSION_KEYS_TABLE,
-        ["window_start", "channel", "session_id"],
-    )
+def questions_per_window_session(questions: DataFrame) -> DataFrame:
+    """Streaming question counts per (15-minute window, channel, session)."""
+    distinct = questions.dropDuplicates(["question_id"])
+    return distinct.groupBy(
+        F.window("asked_at", "15 minutes").start.alias("window_start"), "channel", "session_id"
+    ).agg(F.count(F.lit(1)).alias("questions"))
 
 
-def questions_per_window(spark: SparkSession) -> DataFrame:
-    qs = spark.table(QUESTION_KEYS_TABLE).groupBy("window_start", "channel").agg(
-        F.count(F.lit(1)).alias("questions")
-    )
-    ss = spark.table(SESSION_KEYS_TABLE).groupBy("window_start", "channel").agg(
-        F.count(F.lit(1)).alias("sessions")
-    )
-    return qs.join(ss, ["window_start", "channel"], "left").select(
-        "window_start", "channel", "questions", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions")
+def questions_per_window(per_session: DataFrame) -> DataFrame:
+    return per_session.groupBy("window_start", "channel").agg(
+        F.sum("questions").cast("long").alias("questions"), F.count(F.lit(1)).alias("sessions")
     )
 
 
@@ -159,16 +192,19 @@ def question_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming count of questions and sessions per 15-minute window and channel."""
     create_layers(spark)
     checkpoint = stream_checkpoint(spark, "question_volume", folder)
-    fresh = not has_progress(spark, checkpoint)
-    ensure_table(spark, QUESTION_KEYS_TABLE, "window_start TIMESTAMP, channel STRING, question_id BIGINT", fresh)
-    ensure_table(spark, SESSION_KEYS_TABLE, "window_start TIMESTAMP, channel STRING, session_id STRING", fresh)
-    run_until_consumed(input_stream(spark, folder, "chat_questions"), question_key_batch, checkpoint, "question_volume")
-    return questions_per_window(spark)
+    stream = questions_per_window_session(input_stream(spark, folder, "chat_questions"))
+    replace_until_consumed(stream, QUESTIONS_PER_WINDOW_SESSION_TABLE, checkpoint, "question_volume")
+    return questions_per_window(spark.table(QUESTIONS_PER_WINDOW_SESSION_TABLE))
 
 
 # --- reply screening ---------------------------------------------------------
 
 
+def screened_replies(replies: DataFrame, targets: DataFrame) -> DataFrame:
+    """Streaming verdicts, one per reply ever seen (stream-static broadcast join)."""
+    return q.screen_sql(q.extract_sql(q.extract_completion(replies)), targets)
+
+
 def reply_screening_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Model replies screened as they arrive; one appended verdict per reply."""
     create_layers(spark)
@@ -176,72 +212,84 @@ def reply_screening_stream(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint = stream_checkpoint(spark, "reply_screening", folder)
     ensure_table(
         spark, VERDICTS_TABLE, "reply_id BIGINT, question_id BIGINT, sql STRING, status STRING",
-        fresh=not has_progress(spark, checkpoint),
+        fresh=_fresh(spark, checkpoint),
     )
-
-    def screen_batch(batch: DataFrame, batch_id: int) -> None:
-        verdicts = q.screen_sql(q.extract_sql(q.extract_completion(batch)), targets)
-        append_new_keys(verdicts, VERDICTS_TABLE, ["reply_id"])
-
-    run_until_consumed(input_stream(spark, folder, "model_replies"), screen_batch, checkpoint, "reply_screening")
+    stream = screened_replies(input_stream(spark, folder, "model_replies"), targets)
+    append_until_consumed(stream, VERDICTS_TABLE, checkpoint, "reply_screening")
     return spark.table(VERDICTS_TABLE)
 
 
 # --- silver ------------------------------------------------------------------
 
 
-def parse_new_files(spark: SparkSession, bronze: DataFrame, silver_table: str, files_table: str) -> int:
-    """Parse the bronze files not parsed before and append their silver rows.
+def parse_new_files(
+    spark: SparkSession, bronze: DataFrame, silver_table: str, files_table: str, batch_id: int = 0
+) -> None:
+    """Parse the files of ``bronze`` not parsed in an earlier batch; write their
+    silver rows and names as partition ``batch_id`` of the two tables.
 
-    Existing rows and keys stay: new records are numbered after the largest
-    key so far, in (file_path, position) order, and the parsed files are
-    recorded so a rerun skips them. Returns the number of rows appended.
+    Existing rows and keys stay: new records are numbered after the largest key
+    of earlier batches, in (file_path, position) order. Rewriting a batch's own
+    partitions makes a replayed batch idempotent.
     """
-    done = spark.table(files_table).select(F.col("file_path").alias("source_file"))
+    done = spark.table(files_table).where(F.col("batch_id") < batch_id).select(
+        F.col("file_path").alias("source_file")
+    )
     new_lines = bronze.join(done, "source_file", "left_anti")
     parts = build_silver(lines_of_bronze(new_lines))
-    start = spark.table(silver_table).agg(F.max("order_key").alias("m")).first()["m"]
-    offset = -1 if start is None else int(start)
-    silver = parts.silver.withColumn("order_key", F.col("order_key") + F.lit(offset + 1))
-    columns = spark.table(silver_table).columns
-    silver = reliable_checkpoint(silver)
-    silver.select(*columns).write.mode("append").insertInto(silver_table)
-    new_lines.select(F.col("source_file").alias("file_path")).distinct().write.mode("append").insertInto(files_table)
-    return silver.count()
-
-
-def _silver_schema() -> str:
-    return (
-        "record STRING, order_date DATE, city STRING, country STRING, vehicle_color STRING, "
-        "vehicle_brand STRING, vehicle_model STRING, transport_mode STRING, shipment_date DATE, "
-        "delay_days INT, rating INT, max_rating INT, inventory_verified BOOLEAN, payment_confirmed BOOLEAN, "
-        "delivery_duration_days INT, is_late_delivery BOOLEAN, order_key BIGINT, record_created_at TIMESTAMP"
+    before = spark.table(silver_table).where(F.col("batch_id") < batch_id)
+    start = before.agg(F.max("order_key").alias("m")).first()["m"]
+    offset = 0 if start is None else int(start) + 1
+    silver = parts.silver.withColumn("order_key", F.col("order_key") + F.lit(offset))
+    silver = reliable_checkpoint(silver.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    overwrite_partition(silver, silver_table, "batch_id", batch_id)
+    # The file list is derived from the table it is written to: materialize it first.
+    new_files = reliable_checkpoint(
+        new_lines.select(F.col("source_file").alias("file_path")).distinct().withColumn(
+            "batch_id", F.lit(batch_id).cast("long")
+        )
     )
+    overwrite_partition(new_files, files_table, "batch_id", batch_id)
+
+
+def _silver_tables(spark: SparkSession, fresh: bool) -> None:
+    ensure_table(spark, STREAM_SILVER_TABLE, SILVER_SCHEMA + ", batch_id BIGINT", fresh, "batch_id")
+    ensure_table(spark, PARSED_FILES_TABLE, "file_path STRING, batch_id BIGINT", fresh, "batch_id")
 
 
 def silver_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Parse only files not yet in the incremental silver table; keep old rows and keys."""
     create_layers(spark)
-    ensure_table(spark, STREAM_SILVER_TABLE, _silver_schema(), fresh=False)
-    ensure_table(spark, PARSED_FILES_TABLE, "file_path STRING", fresh=False)
+    _silver_tables(spark, fresh=False)
+    last = spark.table(PARSED_FILES_TABLE).agg(F.max("batch_id").alias("b")).first()["b"]
+    batch_id = 0 if last is None else int(last) + 1
     parse_new_files(
-        spark, bronze_lines(read_input(spark, folder, "narrative_lines")), STREAM_SILVER_TABLE, PARSED_FILES_TABLE
+        spark, bronze_lines(read_input(spark, folder, "narrative_lines")),
+        STREAM_SILVER_TABLE, PARSED_FILES_TABLE, batch_id,
     )
-    return spark.table(STREAM_SILVER_TABLE)
+    return spark.table(STREAM_SILVER_TABLE).drop("batch_id")
 
 
 def silver_stream_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines streamed into bronze, each micro-batch's new files parsed into silver."""
+    """Lines streamed in, each micro-batch's new files parsed into silver.
+
+    A file is parsed in the batch where it first appears; its repeated lines
+    are dropped by the stream's de-duplication.
+    """
     create_layers(spark)
     checkpoint = stream_checkpoint(spark, "silver_stream", folder)
-    fresh = not has_progress(spark, checkpoint)
-    ensure_table(spark, g.BRONZE_TABLE, BRONZE_SCHEMA, fresh)
-    ensure_table(spark, STREAM_SILVER_TABLE, _silver_schema(), fresh)
-    ensure_table(spark, PARSED_FILES_TABLE, "file_path STRING", fresh)
+    _silver_tables(spark, fresh=_fresh(spark, checkpoint))
 
     def parse_batch(batch: DataFrame, batch_id: int) -> None:
-        bronze_batch(batch, batch_id)
-        parse_new_files(spark, spark.table(g.BRONZE_TABLE), STREAM_SILVER_TABLE, PARSED_FILES_TABLE)
+        parse_new_files(spark, batch, STREAM_SILVER_TABLE, PARSED_FILES_TABLE, batch_id)
 
-    run_until_consumed(input_stream(spark, folder, "narrative_lines"), parse_batch, checkpoint, "silver_stream")
-    return spark.table(STREAM_SILVER_TABLE)
+    query = (
+        bronze_rows(input_stream(spark, folder, "narrative_lines"))
+        .writeStream.queryName("silver_stream")
+        .foreachBatch(parse_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _finish(query, "silver_stream")
+    return spark.table(STREAM_SILVER_TABLE).drop("batch_id")

@@ -1,16 +1,10 @@
-"""Idempotent micro-batch sinks for Structured Streaming.
-
-``foreachBatch`` runs at least once per micro-batch: after a failure the last
-batch is replayed. Appending only rows whose key is not yet in the target makes
-every batch idempotent, so a stop and restart neither loses nor repeats a row,
-and repeats of a key in later batches (re-delivered rows) are dropped too.
-"""
+"""Stream checkpoints and target tables for Structured Streaming jobs."""
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,22 +26,26 @@ def has_progress(spark: SparkSession, location: str) -> bool:
     return fs.exists(path) and len(fs.listStatus(path)) > 0
 
 
-def ensure_table(spark: SparkSession, table: str, schema: str, fresh: bool) -> None:
-    """Create ``table`` (parquet) if missing; replace it when ``fresh``."""
-    if fresh:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet")
-
+def ensure_table(spark: SparkSession, table: str, schema: str, fresh: bool, partition: str | None = None) -> None:
+    """Create ``table`` (parquet) if missing; replace it when ``fresh``.
 
-def append_new_keys(batch: DataFrame, table: str, keys: Sequence[str]) -> None:
-    """Append the rows of ``batch`` whose ``keys`` are not yet in ``table``.
-
-    The batch is first reduced to one row per key; the anti-join reads only
-    the key columns of the target (column pruning on Parquet).
+    ``partition`` names a partition column (see ``overwrite_partition``).
     """
-    spark = batch.sparkSession
-    keys = list(keys)
-    fresh = batch.dropDuplicates(keys)
-    existing = spark.table(table).select(*keys)
-    new = fresh.join(existing, keys, "left_anti")
-    new.select(*spark.table(table).columns).write.mode("append").insertInto(table)
+    if fresh:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    parts = f" PARTITIONED BY ({partition})" if partition else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet{parts}")
+
+
+def overwrite_partition(df: DataFrame, table: str, column: str, value: int) -> None:
+    """Replace partition ``column = value`` of ``table`` with ``df`` (other
+    partitions untouched), so rewriting a replayed batch is idempotent."""
+    spark = df.sparkSession
+    view = f"__partition_{uuid.uuid4().hex}"
+    cols = [c for c in spark.table(table).columns if c != column]
+    df.select(*cols).createOrReplaceTempView(view)
+    try:
+        select = ", ".join(f"`{c}`" for c in cols)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {int(value)}) SELECT {select} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)

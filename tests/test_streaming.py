@@ -62,3 +62,49 @@ def test_lines_per_hour_counts_distinct_lines(spark, data_dir):
         for r in keyed.groupBy("w").agg(F.count("*").alias("lines"), F.countDistinct("file_path").alias("files")).collect()
     }
     assert got == want
+
+
+def test_question_volume_stream_equals_batch_counts(spark, data_dir):
+    src = f"{data_dir}/sf0.001"
+    folder, questions = land_in_parts(spark, src, "chat_questions", 3)
+    got = {(r.window_start, r.channel): (r.questions, r.sessions) for r in sj.question_volume_stream(spark, folder).collect()}
+    w = F.window("asked_at", "15 minutes").start.alias("w")
+    want = {
+        (r.w, r.channel): (r.q, r.s)
+        for r in questions.groupBy(w, "channel").agg(F.count("*").alias("q"), F.countDistinct("session_id").alias("s")).collect()
+    }
+    assert got == want
+
+
+def test_incremental_silver_keeps_rows_and_keys(spark, data_dir):
+    from narrata.plans.silver import build_silver
+
+    src = f"{data_dir}/sf0.001"
+    all_lines = spark.read.parquet(f"{src}/narrative_lines.parquet")
+    paths = sorted(r.file_path for r in all_lines.select("file_path").distinct().collect())
+    first = tempfile.mkdtemp(prefix="landing-first-")
+    all_lines.where(F.col("file_path").isin(paths[: len(paths) // 2])).write.parquet(f"{first}/narrative_lines.parquet")
+    spark.sql(f"DROP TABLE IF EXISTS {sj.STREAM_SILVER_TABLE}")
+    spark.sql(f"DROP TABLE IF EXISTS {sj.PARSED_FILES_TABLE}")
+    before = {r.order_key: r.record for r in sj.silver_incremental_refresh(spark, first).collect()}
+    after_rows = sj.silver_incremental_refresh(spark, src).collect()
+    after = {r.order_key: r.record for r in after_rows}
+    assert all(after[k] == v for k, v in before.items())
+    assert len(after) == len(after_rows)
+    want = sorted(r.record for r in build_silver(all_lines).silver.collect())
+    assert sorted(after.values()) == want
+    assert sorted(sj.silver_incremental_refresh(spark, src).collect()) == sorted(after_rows)
+
+
+def test_silver_stream_parse_matches_batch_records(spark, data_dir):
+    from narrata.plans.silver import build_silver
+
+    src = f"{data_dir}/sf0.001"
+    lines = spark.read.parquet(f"{src}/narrative_lines.parquet")
+    folder = tempfile.mkdtemp(prefix="landing-files-")
+    paths = sorted(r.file_path for r in lines.select("file_path").distinct().collect())
+    for i, chunk in enumerate([paths[:3], paths[3:7], paths[7:]]):
+        lines.where(F.col("file_path").isin(chunk)).coalesce(1).write.parquet(f"{folder}/narrative_lines.parquet/part{i}")
+    rows = sj.silver_stream_parse(spark, folder).collect()
+    assert len({r.order_key for r in rows}) == len(rows)
+    assert sorted(r.record for r in rows) == sorted(r.record for r in build_silver(lines).silver.collect())
