@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from narrata.operators.clean import is_valid
+
 
 def late_pct(flag: str = "is_late_delivery") -> Column:
     """100 * late / known, NULL when no row has a known flag."""
@@ -258,17 +260,18 @@ def late_orders_by_year(silver: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_records(silver: DataFrame, assembled: DataFrame) -> DataFrame:
-    """Records occurring at least twice in silver: copies, first key, files.
+def duplicate_records(extracted: DataFrame) -> DataFrame:
+    """Silver records occurring at least twice: copies, first key, files.
 
-    ``file_path`` comes from the assembled records; the join is on the unique
-    ``order_key``.
+    Silver rows are the extracted rows that pass validation, with ``record``
+    unchanged, so the validated extracted rows (which still carry
+    ``file_path``) give the groups directly, without joining silver back to the
+    assembled records. The distinct-file count is planned as a two-level
+    aggregation, so a record copied into many rows is still reduced per task.
     """
-    with_file = silver.select("order_key", "record").join(
-        assembled.select("order_key", "file_path"), "order_key"
-    )
     return (
-        with_file.groupBy("record")
+        extracted.where(is_valid())
+        .groupBy("record")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("order_key").alias("first_order_key"),

@@ -17,6 +17,7 @@ from narrata.operators import questions as q
 from narrata.plans import answers, refresh
 from narrata.plans.silver import SilverParts, build_silver
 from narrata.sources.catalog import create_layers, overwrite_table, overwrite_tables
+from narrata.session import reliable_checkpoint
 from narrata.sources.inputs import narrative_lines, read_input
 
 
@@ -28,6 +29,13 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
     return _parts(spark, folder).silver
 
 
+def _silver_shared(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver for jobs that read it several times (dimensions and fact):
+    extracted once and checkpointed, instead of re-running the field
+    extraction for every consumer."""
+    return reliable_checkpoint(_silver(spark, folder))
+
+
 # --- bronze and silver -------------------------------------------------------
 
 
@@ -76,8 +84,7 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Silver records that occur more than once."""
-    parts = _parts(spark, folder)
-    return metrics.duplicate_records(parts.silver, parts.assembled)
+    return metrics.duplicate_records(_parts(spark, folder).extracted)
 
 
 def field_miss_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +214,7 @@ def dim_transport(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the fact table (its dimensions are written with it)."""
-    silver = _silver(spark, folder)
+    silver = _silver_shared(spark, folder)
     create_layers(spark)
     overwrite_tables(refresh.star_tables(silver))
     return spark.table(g.FACT_TABLE)
@@ -231,13 +238,13 @@ def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpis_from_star(spark: SparkSession, folder: str) -> DataFrame:
     """The summary KPIs computed from the fact table alone."""
-    silver = _silver(spark, folder)
+    silver = _silver_shared(spark, folder)
     return metrics.order_summary_kpis(refresh.star_tables(silver)[g.FACT_TABLE])
 
 
 def orders_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, late orders and mean rating per (year, quarter), via the star."""
-    silver = _silver(spark, folder)
+    silver = _silver_shared(spark, folder)
     tables = refresh.star_tables(silver)
     return metrics.orders_by_quarter(tables[g.FACT_TABLE], tables[g.DIM_DATE_TABLE])
 

@@ -79,3 +79,15 @@ def test_empty_input_gives_one_kpi_row(spark):
     kpi = order_summary_kpis(clean_orders(ex)).collect()
     assert len(kpi) == 1 and kpi[0].total_orders == 0 and kpi[0].late_delivery_pct is None
     assert brand_performance(clean_orders(ex)).count() == 0
+
+
+def test_duplicate_records_count_copies_and_files(spark):
+    from narrata.operators.metrics import duplicate_records
+
+    other = BASE.replace("Leeds", "Osaka")
+    rows = [(0, "/a.txt", BASE), (1, "/a.txt", other), (2, "/b.txt", BASE), (3, "/b.txt", BASE),
+            (4, "/c.txt", other.replace("On March 3", "On Mar 3")), (5, "/c.txt", other)]
+    df = spark.createDataFrame(rows, "order_key bigint, file_path string, record string")
+    got = {r.record: (r.copies, r.first_order_key, r.files) for r in duplicate_records(extract_fields(df)).collect()}
+    # The Mar-dated copy of ``other`` is rejected by silver, so it is not counted.
+    assert got == {BASE: (3, 0, 2), other: (2, 1, 2)}
