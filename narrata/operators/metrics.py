@@ -363,3 +363,21 @@ def approx_top_models(silver: DataFrame, support: float = 0.01) -> DataFrame:
     return pairs.withColumn("__total", total).where(
         F.col("est_orders") >= F.lit(support) * F.col("__total")
     ).drop("__total")
+
+
+def file_parse_quality(extracted: DataFrame, fields=MISSABLE_FIELDS) -> DataFrame:
+    """Per landed file: records, valid orders, and records missing each field.
+
+    A producer that changes its wording shows up as one file (or one source's
+    files) with a jump in one field's misses. One grouped aggregation; a file
+    holding a third of all records is reduced per task before the shuffle.
+    """
+    misses = [
+        F.count(F.when(F.col(f).isNull() | (F.col(f).cast("string") == ""), 1)).alias(f"{f}_misses")
+        for f in fields
+    ]
+    return extracted.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(is_valid(), 1)).alias("valid_orders"),
+        *misses,
+    )

@@ -340,3 +340,8 @@ def run_screened_sql(spark: SparkSession, folder: str) -> DataFrame:
 def sql_relation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Relations read by every accepted logged statement, flagged when not allowed."""
     return answers.relation_audit(spark, _screened(spark, folder), _allowed(spark, folder))
+
+
+def file_parse_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: records, valid orders and misses per extracted field."""
+    return metrics.file_parse_quality(_parts(spark, folder).extracted)

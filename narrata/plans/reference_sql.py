@@ -477,3 +477,23 @@ FROM (SELECT trim(regexp_replace(lower(question), 'WS+', ' ', 'g'), ' ') AS ques
 WHERE question_norm IS NOT NULL AND question_norm <> ''
 GROUP BY question_norm
 """.replace("WS", _WS)
+
+FILE_PARSE_QUALITY = _with(
+    EXTRACTED_FIELDS_CTE,
+    """
+SELECT file_path, CAST(count(*) AS BIGINT) AS records,
+    CAST(count(*) FILTER (WHERE order_date IS NOT NULL AND shipment_date IS NOT NULL AND city <> '') AS BIGINT) AS valid_orders,
+    CAST(count(*) FILTER (WHERE order_date IS NULL) AS BIGINT) AS order_date_misses,
+    CAST(count(*) FILTER (WHERE coalesce(city, '') = '') AS BIGINT) AS city_misses,
+    CAST(count(*) FILTER (WHERE coalesce(country, '') = '') AS BIGINT) AS country_misses,
+    CAST(count(*) FILTER (WHERE coalesce(vehicle_color, '') = '') AS BIGINT) AS vehicle_color_misses,
+    CAST(count(*) FILTER (WHERE coalesce(vehicle_brand, '') = '') AS BIGINT) AS vehicle_brand_misses,
+    CAST(count(*) FILTER (WHERE coalesce(vehicle_model, '') = '') AS BIGINT) AS vehicle_model_misses,
+    CAST(count(*) FILTER (WHERE coalesce(transport_mode, '') = '') AS BIGINT) AS transport_mode_misses,
+    CAST(count(*) FILTER (WHERE shipment_date IS NULL) AS BIGINT) AS shipment_date_misses,
+    CAST(count(*) FILTER (WHERE delay_days IS NULL) AS BIGINT) AS delay_days_misses,
+    CAST(count(*) FILTER (WHERE rating IS NULL) AS BIGINT) AS rating_misses,
+    CAST(count(*) FILTER (WHERE max_rating IS NULL) AS BIGINT) AS max_rating_misses
+FROM extracted GROUP BY file_path
+""",
+)

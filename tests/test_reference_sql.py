@@ -16,6 +16,7 @@ CASES = {
     "redelivered_files": (jobs.redelivered_files, sql.REDELIVERED_FILES),
     "duplicate_records": (jobs.duplicate_records, sql.DUPLICATE_RECORDS),
     "field_miss_counts": (jobs.field_miss_counts, sql.FIELD_MISS_COUNTS),
+    "file_parse_quality": (jobs.file_parse_quality, sql.FILE_PARSE_QUALITY),
     "order_summary_kpis": (jobs.order_summary_kpis, sql.ORDER_SUMMARY_KPIS),
     "brand_performance": (jobs.brand_performance, sql.BRAND_PERFORMANCE),
     "monthly_avg_delay": (jobs.monthly_avg_delay, sql.MONTHLY_AVG_DELAY),
