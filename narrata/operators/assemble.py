@@ -19,8 +19,9 @@ file -- possibly a third of the corpus -- into one task, so the work is split:
    again, which finds terminators that straddle a block border.
 4. **Keys.** Every group of records (a block's interior, a seam) gets a sort
    key inside its file; ``order_key`` is the record's zero-based position in
-   ``(file_path, sort key, index)`` order, from a bucketed prefix sum over the
-   group sizes. The block table is checkpointed and keeps its hash
+   ``(file_path, sort key, index)`` order: a bucketed prefix sum of group sizes
+   inside each file, plus the records of the files before it, with files
+   ranked by a distributed sort of their paths. The block table is checkpointed and keeps its hash
    partitioning, so the join that attaches offsets shuffles only the small
    offset table.
 
@@ -40,7 +41,7 @@ from narrata.functions.text import (
     strip_leading_number,
 )
 from narrata.grammar import RECORD_TERMINATOR
-from narrata.operators.scan import exclusive_scan, levels_needed
+from narrata.operators.scan import exclusive_scan, levels_needed, ordered_index
 from narrata.session import reliable_checkpoint
 
 # Sort key of the seam after a file's last cut block (beyond any block id).
@@ -88,11 +89,45 @@ def line_blocks(lines: DataFrame, block_lines: int, terminator: str) -> DataFram
     )
 
 
+def record_offsets(sizes: DataFrame, n_blocks: int, fanout: int, broadcast_files_below: int) -> DataFrame:
+    """Global offset of each record group from ``file_path, sort_key, n``.
+
+    The offset is the group's position inside its file (a per-file scan) plus
+    the records of all files before it in path order. Beyond ``fanout`` files,
+    files are ranked by a distributed sort and their totals scanned by that
+    rank, so no step holds more than ``fanout`` rows in a window. The file offsets are broadcast only
+    when the file count is below ``broadcast_files_below``; beyond that they
+    are joined by key (AQE splits the partition of a hot file).
+    """
+    in_file = exclusive_scan(
+        sizes, ["file_path"], ["sort_key"], "n", "in_file", agg="sum", fanout=fanout,
+        depth=levels_needed(2 * n_blocks + 1, fanout),
+    )
+    totals = sizes.groupBy("file_path").agg(F.sum("n").alias("total"))
+    n_files = totals.count()
+    if n_files <= fanout:
+        # Few files: one window over them is within the bound already.
+        file_offsets = exclusive_scan(totals, [], ["file_path"], "total", "file_offset", agg="sum", depth=0)
+    else:
+        ranked = ordered_index(totals, "file_path", "file_rank", rows=n_files)
+        file_offsets = exclusive_scan(
+            ranked, [], ["file_rank"], "total", "file_offset", agg="sum", fanout=fanout,
+            depth=levels_needed(n_files, fanout),
+        )
+    file_offsets = file_offsets.select("file_path", "file_offset")
+    if n_files < broadcast_files_below:
+        file_offsets = F.broadcast(file_offsets)
+    return in_file.join(file_offsets, "file_path").select(
+        "file_path", "sort_key", (F.col("file_offset") + F.col("in_file")).alias("offset")
+    )
+
+
 def assemble_records(
     lines: DataFrame,
     terminator: str = RECORD_TERMINATOR,
     block_lines: int = 1024,
     fanout: int = 1024,
+    broadcast_files_below: int = 200_000,
 ) -> DataFrame:
     """Records of ``lines`` (``file_path, line_seq, value``) as
     ``order_key, file_path, record``.
@@ -105,12 +140,11 @@ def assemble_records(
     ordered by ``file_path`` and then position in file.
     """
     blocks = reliable_checkpoint(line_blocks(lines, block_lines, terminator))
-    # Counting the checkpointed blocks is a cheap scan; it bounds both scans
-    # below (a file has at most all blocks, there are at most two record groups
-    # per block), so they use only as many bucket levels as the data needs.
+    # Counting the checkpointed blocks is a cheap scan; it bounds the scans
+    # below (a file has at most all blocks), so they use only as many bucket
+    # levels as the data needs.
     n_blocks = blocks.count()
     per_file_depth = levels_needed(n_blocks, fanout)
-    global_depth = levels_needed(2 * n_blocks + 1, fanout)
 
     # Which seam each carry belongs to: the next block with a cut, if any.
     cut_ids = blocks.select(
@@ -148,9 +182,7 @@ def assemble_records(
     sizes = interiors.select("file_path", "sort_key", F.size("interior").alias("n")).unionByName(
         seams.select("file_path", "sort_key", F.size("records").alias("n"))
     ).where("n > 0")
-    offsets = exclusive_scan(
-        sizes, [], ["file_path", "sort_key"], "n", "offset", agg="sum", fanout=fanout, depth=global_depth
-    ).select("file_path", "sort_key", "offset")
+    offsets = record_offsets(sizes, n_blocks, fanout, broadcast_files_below)
 
     interior_offsets = offsets.where(F.col("sort_key") % 2 == 1).select(
         "file_path", F.expr("(sort_key - 1) div 2").alias("block"), "offset"

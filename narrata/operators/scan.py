@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from narrata.session import reliable_checkpoint
+
 _AGGS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
@@ -94,3 +96,29 @@ def exclusive_scan(
     if agg == "sum":
         res = res.cast("long")
     return joined.withColumn(out, res).drop(bucket, inner, outer)
+
+
+def ordered_index(
+    df: DataFrame, order: str, out: str, rows_per_partition: int = 1 << 17, rows: int | None = None
+) -> DataFrame:
+    """Add ``out``: the zero-based position of each row in ``order`` order.
+
+    ``order`` values must be unique. The rows are range-partitioned and sorted
+    (a distributed sort), checkpointed so the partitioning is fixed, and each
+    row's position is its partition's offset -- from a table with one row per
+    partition -- plus its index inside the partition. ``rows`` is the row
+    count when the caller knows it.
+    """
+    n = df.count() if rows is None else rows
+    parts = max(1, -(-n // rows_per_partition))
+    ranged = df.repartitionByRange(parts, order).sortWithinPartitions(order)
+    tagged = reliable_checkpoint(
+        ranged.select("*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__mid"))
+    )
+    sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__base"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__pid", "__base", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    # One row per partition of the sort: a bound set by rows_per_partition.
+    return tagged.join(F.broadcast(offsets), "__pid").select(
+        *df.columns, (F.col("__offset") + F.col("__mid") - F.col("__base")).cast("long").alias(out)
+    )

@@ -97,3 +97,10 @@ def test_lines_are_shuffled_by_file_and_block_never_to_one_partition(spark, data
     plan = line_blocks(lines, 1024, "final release.")._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(file_path#\d+, block#\d+L", plan), plan
     assert "SinglePartition" not in plan
+
+
+def test_keyed_join_of_file_offsets_gives_same_keys(spark):
+    rows = to_rows(layouts())
+    df = spark.createDataFrame(rows, "file_path string, line_seq bigint, value string")
+    got = assemble_records(df, block_lines=2, fanout=2, broadcast_files_below=0).orderBy("order_key").collect()
+    assert [tuple(r) for r in got] == brute_force(rows)

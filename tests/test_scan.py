@@ -34,3 +34,14 @@ def test_global_prefix_over_two_order_columns(spark):
     out = exclusive_scan(df, [], ["f", "g"], "n", "o", "sum", fanout=2, depth=2)
     got = sorted((r.f, r.g, r.o) for r in out.collect())
     assert got == [("x", 1, 0), ("x", 3, 2), ("x", 4, 3), ("y", 1, 8), ("y", 3, 10), ("y", 4, 11)]
+
+
+def test_ordered_index_is_binary_order_position(spark):
+    from narrata.operators.scan import ordered_index
+
+    names = [f"/landing/{c}{i:03d}.txt" for c in "bZaé" for i in range(50)]
+    random.Random(3).shuffle(names)
+    df = spark.createDataFrame([(n,) for n in names], "p string").repartition(7)
+    got = {r.p: r.i for r in ordered_index(df, "p", "i", rows_per_partition=16).collect()}
+    want = {n: i for i, n in enumerate(sorted(names, key=lambda s: s.encode("utf-8")))}
+    assert got == want
