@@ -104,7 +104,8 @@ def record_offsets(sizes: DataFrame, n_blocks: int, fanout: int, broadcast_files
         depth=levels_needed(2 * n_blocks + 1, fanout),
     )
     totals = sizes.groupBy("file_path").agg(F.sum("n").alias("total"))
-    n_files = totals.count()
+    # Every file has a block, so few blocks means few files: no count needed.
+    n_files = n_blocks if n_blocks <= fanout else totals.count()
     if n_files <= fanout:
         # Few files: one window over them is within the bound already.
         file_offsets = exclusive_scan(totals, [], ["file_path"], "total", "file_offset", agg="sum", depth=0)
