@@ -267,6 +267,12 @@ def _single_statement(sql: str) -> str:
     return text
 
 
+def _as_subquery(sql: str) -> str:
+    """The statement as the one subquery of a SELECT. It stands on its own
+    lines, so a trailing ``--`` comment ends before the closing parenthesis."""
+    return f"SELECT * FROM (\n{_single_statement(sql)}\n) AS answer"
+
+
 def check_statement(spark: SparkSession, sql: str, allowed: str) -> StatementCheck:
     """Parse ``sql`` with Spark's parser (nothing runs) and decide whether it may run.
 
@@ -275,9 +281,8 @@ def check_statement(spark: SparkSession, sql: str, allowed: str) -> StatementChe
     (compared case-insensitively, as Spark resolves names), and call no
     reflection function or script transform.
     """
-    body = _single_statement(sql)
     try:
-        plan = _parsed_plan(spark, f"SELECT * FROM ({body}) AS answer")
+        plan = _parsed_plan(spark, _as_subquery(sql))
     except Exception as exc:
         return StatementCheck(sql, (), "refused", "does not parse as one SELECT: " + type(exc).__name__)
     rels = relations_read(plan)
@@ -313,8 +318,7 @@ def accepted_statements(screened: DataFrame) -> list[str]:
 
 def run_statement(spark: SparkSession, sql: str) -> DataFrame:
     """Run an accepted statement; each result row as JSON text."""
-    body = _single_statement(sql)
-    result = spark.sql(f"SELECT * FROM ({body}) AS answer")
+    result = spark.sql(_as_subquery(sql))
     return result.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("row_json"))
 
 

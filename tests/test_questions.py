@@ -44,6 +44,7 @@ def test_extract_and_screen(spark):
         (f"SELECT count(*) FROM {T}", "accepted"),
         (f"select city from {T};", "accepted"),
         (f"SELECT * FROM other -- {T}", "refused"),
+        (f"SELECT city, count(*) AS n FROM {T} GROUP BY city -- made-up comment", "accepted"),
         (f"SELECT 1 FROM {T}; DROP TABLE {T}", "refused"),
         (f"selected this: SELECT 1 FROM {T}", "refused"),
         (f"SELECT 1 FROM {T}) SELECT * FROM a", "refused"),
@@ -58,6 +59,11 @@ def test_statement_checks(spark, sql, verdict):
     assert q.check_statement(spark, sql, T).verdict == verdict
 
 
+def test_other_table_behind_a_comment_is_refused_for_the_relation(spark):
+    check = q.check_statement(spark, f"SELECT * FROM other_orders -- {T}", T)
+    assert check.verdict == "refused" and "other_orders" in check.reason
+
+
 def test_prompts_keep_question_and_settings(spark):
     questions = spark.createDataFrame(
         [(1, "s", "web", "  Average delay? "), (2, "s", "web", " \t "), (3, "s", "web", None), (4, "s", "fax", "x")],
