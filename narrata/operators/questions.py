@@ -323,3 +323,21 @@ def run_statement(spark: SparkSession, sql: str) -> DataFrame:
 
 
 STATEMENT_SCHEMA = "statement_id string, sql string, verdict string, reason string, relations array<string>"
+
+
+class RefusedStatement(ValueError):
+    """A generated statement that may not run, with the reason."""
+
+
+def run_sql(spark: SparkSession, sql: str, allowed: str) -> DataFrame:
+    """Answer one question's SQL: check it, then return its result (lazily).
+
+    Raises ``RefusedStatement`` when the text is empty, is not one SELECT, or
+    reads anything but ``allowed``.
+    """
+    if not sql or not sql.strip():
+        raise RefusedStatement("empty statement")
+    check = check_statement(spark, sql, allowed)
+    if check.verdict != "accepted":
+        raise RefusedStatement(check.reason)
+    return spark.sql(_as_subquery(sql))

@@ -95,3 +95,15 @@ def test_complete_prompts_keeps_errors(spark):
     out = {r.question_id: r for r in q.complete_prompts(requests, model).collect()}
     assert out[1].response == "{}" and out[1].error is None
     assert out[2].response is None and "model down" in out[2].error
+
+
+def test_run_sql_answers_or_refuses(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS orders_silver")
+    spark.createDataFrame([("Leeds", 3), ("Pune", 5)], "city string, delay_days int").write.mode(
+        "overwrite"
+    ).saveAsTable(T)
+    got = q.run_sql(spark, f"SELECT max(delay_days) AS m FROM {T};", T).collect()
+    assert got[0].m == 5
+    for bad in ("", f"SELECT * FROM other -- {T}", f"SELECT 1 FROM {T}; DROP TABLE {T}"):
+        with pytest.raises(q.RefusedStatement):
+            q.run_sql(spark, bad, T)
