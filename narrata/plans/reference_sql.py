@@ -497,3 +497,20 @@ SELECT file_path, CAST(count(*) AS BIGINT) AS records,
 FROM extracted GROUP BY file_path
 """,
 )
+
+# --- streams (their final results) -------------------------------------------
+
+LINES_INGESTED_PER_HOUR_STREAM = """
+SELECT timezone('UTC', time_bucket(INTERVAL 1 hour, timezone('UTC', ingested_at))) AS window_start,
+       CAST(count(DISTINCT (file_path, line_seq)) AS BIGINT) AS lines,
+       CAST(count(DISTINCT file_path) AS BIGINT) AS files
+FROM narrative_lines GROUP BY 1
+"""
+
+QUESTION_VOLUME_STREAM = """
+SELECT timezone('UTC', time_bucket(INTERVAL 15 minutes, timezone('UTC', asked_at))) AS window_start, channel,
+       CAST(count(*) AS BIGINT) AS questions, CAST(count(DISTINCT session_id) AS BIGINT) AS sessions
+FROM chat_questions GROUP BY 1, 2
+"""
+
+REPLY_SCREENING_STREAM = SCREEN_SQL

@@ -78,6 +78,13 @@ def _finish(query, name: str) -> None:
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
 
 
+def _result(spark: SparkSession, table: str) -> DataFrame:
+    """The stream's target table, with this session's file listing refreshed
+    (the stream rewrote its files)."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def append_until_consumed(stream: DataFrame, table: str, checkpoint: str, name: str) -> None:
     """Append a row stream to ``table`` exactly once per micro-batch, until consumed."""
     query = (
@@ -139,9 +146,9 @@ def bronze_stream(spark: SparkSession, lines: DataFrame, checkpoint: str) -> Non
 
 def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines streamed into the bronze table; returns the table."""
-    checkpoint = stream_checkpoint(spark, "bronze", folder)
+    checkpoint = stream_checkpoint(spark, "bronze", folder, g.BRONZE_TABLE)
     bronze_stream(spark, input_stream(spark, folder, "narrative_lines"), checkpoint)
-    return spark.table(g.BRONZE_TABLE)
+    return _result(spark, g.BRONZE_TABLE)
 
 
 # --- lines per hour ----------------------------------------------------------
@@ -165,10 +172,10 @@ def lines_per_hour(per_file: DataFrame) -> DataFrame:
 def lines_ingested_per_hour_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming count of landed lines and files per hour of ingestion time."""
     create_layers(spark)
-    checkpoint = stream_checkpoint(spark, "lines_per_hour", folder)
+    checkpoint = stream_checkpoint(spark, "lines_per_hour", folder, LINES_PER_HOUR_FILE_TABLE)
     stream = lines_per_hour_file(input_stream(spark, folder, "narrative_lines"))
     replace_until_consumed(stream, LINES_PER_HOUR_FILE_TABLE, checkpoint, "lines_per_hour")
-    return lines_per_hour(spark.table(LINES_PER_HOUR_FILE_TABLE))
+    return lines_per_hour(_result(spark, LINES_PER_HOUR_FILE_TABLE))
 
 
 # --- questions per window ----------------------------------------------------
@@ -191,10 +198,10 @@ def questions_per_window(per_session: DataFrame) -> DataFrame:
 def question_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming count of questions and sessions per 15-minute window and channel."""
     create_layers(spark)
-    checkpoint = stream_checkpoint(spark, "question_volume", folder)
+    checkpoint = stream_checkpoint(spark, "question_volume", folder, QUESTIONS_PER_WINDOW_SESSION_TABLE)
     stream = questions_per_window_session(input_stream(spark, folder, "chat_questions"))
     replace_until_consumed(stream, QUESTIONS_PER_WINDOW_SESSION_TABLE, checkpoint, "question_volume")
-    return questions_per_window(spark.table(QUESTIONS_PER_WINDOW_SESSION_TABLE))
+    return questions_per_window(_result(spark, QUESTIONS_PER_WINDOW_SESSION_TABLE))
 
 
 # --- reply screening ---------------------------------------------------------
@@ -209,14 +216,14 @@ def reply_screening_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Model replies screened as they arrive; one appended verdict per reply."""
     create_layers(spark)
     targets = read_input(spark, folder, "prompt_targets")
-    checkpoint = stream_checkpoint(spark, "reply_screening", folder)
+    checkpoint = stream_checkpoint(spark, "reply_screening", folder, VERDICTS_TABLE)
     ensure_table(
         spark, VERDICTS_TABLE, "reply_id BIGINT, question_id BIGINT, sql STRING, status STRING",
         fresh=_fresh(spark, checkpoint),
     )
     stream = screened_replies(input_stream(spark, folder, "model_replies"), targets)
     append_until_consumed(stream, VERDICTS_TABLE, checkpoint, "reply_screening")
-    return spark.table(VERDICTS_TABLE)
+    return _result(spark, VERDICTS_TABLE)
 
 
 # --- silver ------------------------------------------------------------------
@@ -277,7 +284,7 @@ def silver_stream_parse(spark: SparkSession, folder: str) -> DataFrame:
     are dropped by the stream's de-duplication.
     """
     create_layers(spark)
-    checkpoint = stream_checkpoint(spark, "silver_stream", folder)
+    checkpoint = stream_checkpoint(spark, "silver_stream", folder, STREAM_SILVER_TABLE)
     _silver_tables(spark, fresh=_fresh(spark, checkpoint))
 
     def parse_batch(batch: DataFrame, batch_id: int) -> None:
@@ -292,4 +299,4 @@ def silver_stream_parse(spark: SparkSession, folder: str) -> DataFrame:
         .start()
     )
     _finish(query, "silver_stream")
-    return spark.table(STREAM_SILVER_TABLE).drop("batch_id")
+    return _result(spark, STREAM_SILVER_TABLE).drop("batch_id")

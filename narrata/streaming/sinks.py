@@ -11,11 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from narrata.session import checkpoint_dir
 
 
-def stream_checkpoint(spark: SparkSession, name: str, source: str) -> str:
-    """Durable progress folder of stream ``name`` over ``source``, under the
-    cluster's checkpoint folder."""
-    tag = hashlib.sha256(source.encode("utf-8")).hexdigest()[:12]
-    return os.path.join(checkpoint_dir(spark), "streams", f"{name}-{tag}")
+def stream_checkpoint(spark: SparkSession, name: str, source: str, table: str) -> str:
+    """Durable progress folder of stream ``name`` from ``source`` into ``table``,
+    under the cluster's checkpoint folder.
+
+    Progress belongs with its output: the folder is keyed by the source, the
+    target table and the warehouse holding it, and when the target table is
+    gone while progress remains, a new generation of the folder is used so the
+    stream starts over instead of resuming into nothing.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "")
+    tag = hashlib.sha256(f"{source}|{table}|{warehouse}".encode("utf-8")).hexdigest()[:12]
+    base = os.path.join(checkpoint_dir(spark), "streams", f"{name}-{tag}")
+    location, generation = base, 0
+    while has_progress(spark, location) and not spark.catalog.tableExists(table):
+        generation += 1
+        location = f"{base}-{generation}"
+    return location
 
 
 def has_progress(spark: SparkSession, location: str) -> bool:

@@ -4,6 +4,7 @@ import pytest
 
 from narrata.plans import jobs
 from narrata.plans import reference_sql as sql
+from narrata.streaming import jobs as stream_jobs
 
 from .compare import assert_same
 from .conftest import duck
@@ -47,6 +48,9 @@ CASES = {
     "reply_outcomes_by_day": (jobs.reply_outcomes_by_day, sql.REPLY_OUTCOMES_BY_DAY),
     "unanswered_questions": (jobs.unanswered_questions, sql.UNANSWERED_QUESTIONS),
     "question_frequency": (jobs.question_frequency, sql.QUESTION_FREQUENCY),
+    "lines_ingested_per_hour_stream": (stream_jobs.lines_ingested_per_hour_stream, sql.LINES_INGESTED_PER_HOUR_STREAM),
+    "question_volume_stream": (stream_jobs.question_volume_stream, sql.QUESTION_VOLUME_STREAM),
+    "reply_screening_stream": (stream_jobs.reply_screening_stream, sql.REPLY_SCREENING_STREAM),
 }
 
 

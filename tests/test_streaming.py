@@ -26,7 +26,7 @@ def land_in_parts(spark, source, name, parts):
 def test_bronze_stream_resumes_and_matches_batch(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     folder, _ = land_in_parts(spark, src, "narrative_lines", 3)
-    checkpoint = stream_checkpoint(spark, "bronze-test", folder)
+    checkpoint = stream_checkpoint(spark, "bronze-test", folder, g.BRONZE_TABLE)
     # One file per micro-batch; the second run resumes from the checkpoint.
     sj.bronze_stream(spark, sj.input_stream(spark, folder, "narrative_lines", files_per_batch=1), checkpoint)
     first = spark.table(g.BRONZE_TABLE).count()
@@ -108,3 +108,15 @@ def test_silver_stream_parse_matches_batch_records(spark, data_dir):
     rows = sj.silver_stream_parse(spark, folder).collect()
     assert len({r.order_key for r in rows}) == len(rows)
     assert sorted(r.record for r in rows) == sorted(r.record for r in build_silver(lines).silver.collect())
+
+
+def test_stream_starts_over_when_its_table_is_gone(spark, data_dir):
+    from narrata.plans import jobs
+
+    src = f"{data_dir}/sf0.001"
+    folder, _ = land_in_parts(spark, src, "model_replies", 2)
+    spark.read.parquet(f"{src}/prompt_targets.parquet").write.parquet(os.path.join(folder, "prompt_targets.parquet"))
+    first = sorted(sj.reply_screening_stream(spark, folder).collect())
+    spark.sql(f"DROP TABLE {sj.VERDICTS_TABLE}")
+    again = sorted(sj.reply_screening_stream(spark, folder).collect())
+    assert first == again == sorted(jobs.screen_sql(spark, src).collect())
