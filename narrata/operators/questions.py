@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
@@ -68,33 +69,35 @@ def build_prompts(questions: DataFrame, targets: DataFrame) -> DataFrame:
 COMPLETION_SCHEMA = "question_id bigint, front_end string, request string, response string, error string"
 
 
-def complete_prompts(requests: DataFrame, complete: Callable[[str], str]) -> DataFrame:
+def complete_prompts(requests: DataFrame, complete: Callable[[str], str], concurrency: int = 8) -> DataFrame:
     """Call ``complete(request_json) -> response_body`` once per request.
 
-    Runs in ``mapInPandas`` so calls spread over all tasks; a failed call is
-    kept as ``error`` instead of failing the job. A retried task calls the
-    model again, so callers should store this result before using it.
+    Runs in ``mapInPandas`` so calls spread over all tasks; inside a task up to
+    ``concurrency`` calls are in flight at once (model calls wait on the
+    network). A failed call is kept as ``error`` instead of failing the job. A
+    retried task calls the model again, so callers should store this result
+    before using it.
     """
 
+    def one(req: str) -> tuple[str | None, str | None]:
+        try:
+            return complete(req), None
+        except Exception as exc:  # the model's failure is data, not a job failure
+            return None, f"{type(exc).__name__}: {exc}"
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            responses, errors = [], []
-            for req in batch["request"]:
-                try:
-                    responses.append(complete(req))
-                    errors.append(None)
-                except Exception as exc:  # the model's failure is data, not a job failure
-                    responses.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame(
-                {
-                    "question_id": batch["question_id"],
-                    "front_end": batch["front_end"],
-                    "request": batch["request"],
-                    "response": responses,
-                    "error": errors,
-                }
-            )
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for batch in batches:
+                results = list(pool.map(one, batch["request"]))
+                yield pd.DataFrame(
+                    {
+                        "question_id": batch["question_id"],
+                        "front_end": batch["front_end"],
+                        "request": batch["request"],
+                        "response": [r for r, _ in results],
+                        "error": [e for _, e in results],
+                    }
+                )
 
     return requests.select("question_id", "front_end", "request").mapInPandas(call, COMPLETION_SCHEMA)
 
