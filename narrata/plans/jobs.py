@@ -116,74 +116,92 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_avg_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delay per calendar month of order date."""
     return metrics.monthly_avg_delay(_silver(spark, folder))
 
 
 def highest_delay_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct order dates at the largest delay, ties kept."""
     return metrics.highest_delay_dates(_silver(spark, folder))
 
 
 def brand_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and mean delay per brand and month, with the previous month's orders."""
     return metrics.brand_monthly_trend(_silver(spark, folder))
 
 
 def check_flag_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and late percentage per (inventory, payment) flag combination."""
     return metrics.check_flag_rates(_silver(spark, folder))
 
 
 def duration_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of order-to-departure days with a cumulative count."""
     return metrics.duration_distribution(_silver(spark, folder))
 
 
 def vehicle_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each (brand, model) within each country's orders."""
     return metrics.vehicle_mix_by_country(_silver(spark, folder))
 
 
 def brand_rank_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Brands with a known rating, ranked by mean rating (ties share a rank)."""
     return metrics.brand_rank_by_rating(_silver(spark, folder))
 
 
 def mode_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each transport mode among each year's orders."""
     return metrics.mode_share_by_year(_silver(spark, folder))
 
 
 def delay_rollup_country_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and mean delay per (country, city), per country, and overall."""
     return metrics.delay_rollup_country_city(_silver(spark, folder))
 
 
 def brand_mode_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per brand spread over the main modes, the rest in ``other_orders``."""
     return metrics.brand_mode_pivot(_silver(spark, folder))
 
 
 def delay_by_transport_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Per mode: orders, mean delay, late percentage, mean delivery duration."""
     return metrics.delay_by_transport_mode(_silver(spark, folder))
 
 
 def late_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: orders, known delays, late orders, late percentage."""
     return metrics.late_rate_by_country(_silver(spark, folder))
 
 
 def top_cities_by_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """(city, country) pairs ranked by orders; every pair ranked <= k, ties kept."""
     return metrics.top_cities_by_orders(_silver(spark, folder))
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per (max_rating, rating), NULLs as their own groups, with share."""
     return metrics.rating_distribution(_silver(spark, folder))
 
 
 def orders_over_delay(spark: SparkSession, folder: str, threshold: int = 20) -> DataFrame:
+    """Orders whose delay exceeds ``threshold`` (NULL delays never qualify)."""
     return metrics.orders_over_delay(_silver(spark, folder), threshold)
 
 
 def mode_delay_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (year, mode): orders, mean delay, late orders."""
     return metrics.mode_delay_by_year(_silver(spark, folder))
 
 
 def top_color_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Most ordered colour per (city, country), ties kept."""
     return metrics.top_color_by_city(_silver(spark, folder))
 
 
 def late_orders_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Late, on-time and unknown-delay counts per order year."""
     return metrics.late_orders_by_year(_silver(spark, folder))
 
 
@@ -197,18 +215,22 @@ def _write_one(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the date dimension of observed order and shipment dates."""
     return _write_one(spark, star.dim_date(_silver(spark, folder)), g.DIM_DATE_TABLE)
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return distinct (city, country) pairs with surrogate keys."""
     return _write_one(spark, star.dim_location(_silver(spark, folder)), g.DIM_LOCATION_TABLE)
 
 
 def dim_vehicle(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return distinct (brand, model, colour) with surrogate keys."""
     return _write_one(spark, star.dim_vehicle(_silver(spark, folder)), g.DIM_VEHICLE_TABLE)
 
 
 def dim_transport(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return distinct transport modes with surrogate keys."""
     return _write_one(spark, star.dim_transport(_silver(spark, folder)), g.DIM_TRANSPORT_TABLE)
 
 
@@ -255,14 +277,17 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delay_quantiles_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand with a known delay: exact count, approximate median and p90."""
     return metrics.delay_quantiles_by_brand(_silver(spark, folder))
 
 
 def approx_distinct_vehicles_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (brand, model, colour) triples per country."""
     return metrics.approx_distinct_vehicles_by_country(_silver(spark, folder))
 
 
 def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
+    """(brand, model) pairs holding at least ``support`` of all orders."""
     return metrics.approx_top_models(_silver(spark, folder))
 
 
@@ -312,22 +337,27 @@ def screen_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_reply_per_question(spark: SparkSession, folder: str) -> DataFrame:
+    """The last attempt per question (largest attempt, then reply_id)."""
     return q.latest_reply_per_question(_replies(spark, folder))
 
 
 def reply_outcomes_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts and distinct questions per UTC day and call outcome."""
     return q.reply_outcomes_by_day(_replies(spark, folder))
 
 
 def reply_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily reply count and approximate median and 95th percentile latency (ms)."""
     return q.reply_latency_quantiles(_replies(spark, folder))
 
 
 def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Questions with no accepted statement, with their number of replies."""
     return q.unanswered_questions(_questions(spark, folder), _replies(spark, folder), _screened(spark, folder))
 
 
 def question_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Most asked questions after lower-casing and collapsing Unicode white space."""
     return q.question_frequency(_questions(spark, folder))
 
 

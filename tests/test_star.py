@@ -32,3 +32,16 @@ def test_full_refresh_twice_gives_same_tables(spark, data_dir):
     second = {r.table_name: r.row_count for r in jobs.full_refresh(spark, folder).collect()}
     assert first == second and len(first) == 10
     assert sorted(snap) == sorted(spark.table(g.FACT_TABLE).collect())
+
+
+def test_dimension_lookups_become_broadcast_joins(spark, data_dir):
+    from narrata.session import reliable_checkpoint
+
+    # Cut silver's own lineage so the plan holds only the star joins.
+    silver = reliable_checkpoint(build_silver(spark.read.parquet(f"{data_dir}/sf0.001/narrative_lines.parquet")).silver)
+    fact = refresh.star_tables(silver)[g.FACT_TABLE]
+    fact.write.format("noop").mode("overwrite").save()
+    fact.collect()
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    assert plan.count("BroadcastHashJoin") >= 3 and "SortMergeJoin" not in plan, plan
