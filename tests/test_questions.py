@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from narrata.operators import questions as q
 
@@ -107,3 +108,28 @@ def test_run_sql_answers_or_refuses(spark):
     for bad in ("", f"SELECT * FROM other -- {T}", f"SELECT 1 FROM {T}; DROP TABLE {T}"):
         with pytest.raises(q.RefusedStatement):
             q.run_sql(spark, bad, T)
+
+
+def test_sql_extraction_trims_unicode_white_space_only_at_the_ends(spark):
+    texts = [
+        " 　 SELECT 1 FROM t  \u0085",
+        "```sql\n\tSeLeCt a b FROM t\n```",
+        "no statement here",
+        None,
+    ]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "reply_id bigint, content string")
+    got = [r.sql for r in q.extract_sql(df.withColumn("question_id", df.reply_id)).orderBy("reply_id").collect()]
+    assert got == ["SELECT 1 FROM t", "SeLeCt a b FROM t", "", ""]
+
+
+def test_question_normalization_folds_case_and_white_space(spark):
+    # Made-up questions for the test.
+    rows = [
+        (1, "s1", "Average  delay?"), (2, "s2", " average DELAY?\n"), (3, "s1", "average\tdelay?\u000b"),
+        (4, "s3", "average delay!"), (5, "s3", " 　 "), (6, "s3", None),
+    ]
+    df = spark.createDataFrame(rows, "question_id bigint, session_id string, question string").withColumn(
+        "asked_at", F.current_timestamp()
+    )
+    got = {r.question_norm: (r.asks, r.sessions) for r in q.question_frequency(df).collect()}
+    assert got == {"average delay?": (3, 2), "average delay!": (1, 1)}
