@@ -381,3 +381,28 @@ def file_parse_quality(extracted: DataFrame, fields=MISSABLE_FIELDS) -> DataFram
         F.count(F.when(is_valid(), 1)).alias("valid_orders"),
         *misses,
     )
+
+
+def mode_delay_trend_by_quarter(fact: DataFrame, dates: DataFrame, transport: DataFrame) -> DataFrame:
+    """Mean delay and orders per transport mode and quarter, through the star,
+    with the same mode's mean delay in the quarter before (NULL when it had no
+    known delay or no orders).
+
+    The fact is joined to the date dimension on its key and to the transport
+    dimension on its surrogate key; the previous quarter is an equi-join of the
+    per-quarter aggregate on (mode, quarter index - 1).
+    """
+    cal = dates.select(F.col("date_key").alias("order_date_key"), "year", "quarter")
+    per_q = (
+        fact.join(cal, "order_date_key")
+        .join(transport, "transport_key")
+        .groupBy("transport_mode", "year", "quarter")
+        .agg(F.count(F.lit(1)).alias("orders"), F.avg("delay_days").alias("avg_delay"))
+        .withColumn("q_index", F.col("year") * 4 + F.col("quarter") - 1)
+    )
+    prev = per_q.select(
+        "transport_mode", (F.col("q_index") + 1).alias("q_index"), F.col("avg_delay").alias("prev_avg_delay")
+    )
+    return per_q.join(prev, ["transport_mode", "q_index"], "left").select(
+        "transport_mode", "year", "quarter", "orders", "avg_delay", "prev_avg_delay"
+    )

@@ -375,3 +375,11 @@ def sql_relation_audit(spark: SparkSession, folder: str) -> DataFrame:
 def file_parse_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: records, valid orders and misses per extracted field."""
     return metrics.file_parse_quality(_parts(spark, folder).extracted)
+
+
+def mode_delay_trend_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delay per transport mode and quarter via the star, with the previous quarter's."""
+    tables = refresh.star_tables(_silver_shared(spark, folder))
+    return metrics.mode_delay_trend_by_quarter(
+        tables[g.FACT_TABLE], tables[g.DIM_DATE_TABLE], tables[g.DIM_TRANSPORT_TABLE]
+    )

@@ -514,3 +514,17 @@ FROM chat_questions GROUP BY 1, 2
 """
 
 REPLY_SCREENING_STREAM = SCREEN_SQL
+
+MODE_DELAY_TREND_BY_QUARTER = _with(
+    SILVER_CTE,
+    """
+, per_q AS (
+    SELECT transport_mode, CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter,
+           CAST(count(*) AS BIGINT) AS orders, avg(delay_days) AS avg_delay
+    FROM silver GROUP BY 1, 2, 3
+)
+SELECT a.transport_mode, a.year, a.quarter, a.orders, a.avg_delay, b.avg_delay AS prev_avg_delay
+FROM per_q a LEFT JOIN per_q b
+  ON a.transport_mode = b.transport_mode AND b.year * 4 + b.quarter = a.year * 4 + a.quarter - 1
+""",
+)

@@ -41,6 +41,7 @@ CASES = {
     "dim_date": (jobs.dim_date, sql.DIM_DATE),
     "kpis_from_star": (jobs.kpis_from_star, sql.KPIS_FROM_STAR),
     "orders_by_quarter": (jobs.orders_by_quarter, sql.ORDERS_BY_QUARTER),
+    "mode_delay_trend_by_quarter": (jobs.mode_delay_trend_by_quarter, sql.MODE_DELAY_TREND_BY_QUARTER),
     "extract_completion": (jobs.extract_completion, sql.EXTRACT_COMPLETION),
     "extract_sql": (jobs.extract_sql, sql.EXTRACT_SQL),
     "screen_sql": (jobs.screen_sql, sql.SCREEN_SQL),
