@@ -333,21 +333,24 @@ def approx_distinct_vehicles_by_country(silver: DataFrame, exact_below: int = 10
     """Distinct (brand, model, colour) triples per country.
 
     A HyperLogLog++ sketch per country (``approx_count_distinct``, relative
-    error ``rsd``) answers large countries in one pass; where the sketch
-    reports fewer than ``exact_below`` triples the count is replaced by an
-    exact one, computed by a two-level aggregation whose first level only
-    keeps one row per (country, triple).
+    error ``rsd``) answers large countries in one pass with constant-size
+    state. Only countries whose sketch reports fewer than ``exact_below``
+    triples are counted exactly, by a semi-join to those countries and a
+    two-level distinct; that shuffle holds fewer than about ``exact_below``
+    rows per such country, however large the input.
     """
     triple = F.struct("vehicle_brand", "vehicle_model", "vehicle_color")
     sketch = silver.groupBy("country").agg(F.approx_count_distinct(triple, rsd).alias("approx"))
+    small = sketch.where(F.col("approx") < exact_below).select("country")
     exact = (
-        silver.select("country", triple.alias("t")).distinct().groupBy("country")
+        silver.join(small, "country", "left_semi")
+        .select("country", triple.alias("t"))
+        .distinct()
+        .groupBy("country")
         .agg(F.count(F.lit(1)).alias("exact"))
     )
-    return sketch.join(exact, "country").select(
-        "country",
-        F.when(F.col("approx") < exact_below, F.col("exact")).otherwise(F.col("approx"))
-        .cast("long").alias("distinct_vehicles"),
+    return sketch.join(exact, "country", "left").select(
+        "country", F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("distinct_vehicles")
     )
 
 

@@ -283,7 +283,7 @@ def delay_quantiles_by_brand(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_vehicles_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (brand, model, colour) triples per country."""
-    return metrics.approx_distinct_vehicles_by_country(_silver(spark, folder))
+    return metrics.approx_distinct_vehicles_by_country(_silver_shared(spark, folder))
 
 
 def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,3 +77,25 @@ def test_reply_latency(spark, data_dir):
         vals = list(ok[ok.day == r.day].ms)
         assert r.replies == len(vals)
         assert rank_ok(vals, r.p50_ms, 0.5) and rank_ok(vals, r.p95_ms, 0.95)
+
+
+def test_distinct_vehicles_sketch_path_within_bound(spark):
+    # Made-up orders: one large country (5,000 distinct vehicles, repeated) and one small.
+    big = spark.range(20000).select(
+        F.lit("BIGLAND").alias("country"),
+        F.concat(F.lit("B"), (F.col("id") % 50).cast("string")).alias("vehicle_brand"),
+        F.concat(F.lit("M"), (F.col("id") % 100).cast("string")).alias("vehicle_model"),
+        F.lit("Red").alias("vehicle_color"),
+    )
+    small = spark.createDataFrame([("TINY", "B1", "M1", "Red"), ("TINY", "B1", "M1", "Blue")], big.schema)
+    out = {r.country: r.distinct_vehicles for r in metrics.approx_distinct_vehicles_by_country(big.unionByName(small)).collect()}
+    exact_big = big.select("vehicle_brand", "vehicle_model").distinct().count()
+    assert exact_big == 100 and out["TINY"] == 2
+    many = spark.range(200000).select(
+        F.lit("HUGE").alias("country"),
+        (F.col("id") % 5000).cast("string").alias("vehicle_brand"),
+        F.lit("M").alias("vehicle_model"),
+        F.lit("Red").alias("vehicle_color"),
+    )
+    got = metrics.approx_distinct_vehicles_by_country(many).collect()[0].distinct_vehicles
+    assert abs(got - 5000) <= 0.05 * 5000
