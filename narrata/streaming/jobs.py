@@ -146,7 +146,7 @@ def bronze_stream(spark: SparkSession, lines: DataFrame, checkpoint: str) -> Non
 
 def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines streamed into the bronze table; returns the table."""
-    checkpoint = stream_checkpoint(spark, "bronze", folder, g.BRONZE_TABLE)
+    checkpoint = stream_checkpoint(spark, "bronze", folder, g.BRONZE_TABLE, file_sink=True)
     bronze_stream(spark, input_stream(spark, folder, "narrative_lines"), checkpoint)
     return _result(spark, g.BRONZE_TABLE)
 
@@ -216,7 +216,7 @@ def reply_screening_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Model replies screened as they arrive; one appended verdict per reply."""
     create_layers(spark)
     targets = read_input(spark, folder, "prompt_targets")
-    checkpoint = stream_checkpoint(spark, "reply_screening", folder, VERDICTS_TABLE)
+    checkpoint = stream_checkpoint(spark, "reply_screening", folder, VERDICTS_TABLE, file_sink=True)
     ensure_table(
         spark, VERDICTS_TABLE, "reply_id BIGINT, question_id BIGINT, sql STRING, status STRING",
         fresh=_fresh(spark, checkpoint),

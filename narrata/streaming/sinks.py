@@ -11,20 +11,41 @@ from pyspark.sql import DataFrame, SparkSession
 from narrata.session import checkpoint_dir
 
 
-def stream_checkpoint(spark: SparkSession, name: str, source: str, table: str) -> str:
+def _table_location(spark: SparkSession, table: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def _written_by_file_sink(spark: SparkSession, table: str) -> bool:
+    location = _table_location(spark, table)
+    if not location:
+        return False
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location + "/_spark_metadata")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def stream_checkpoint(spark: SparkSession, name: str, source: str, table: str, file_sink: bool = False) -> str:
     """Durable progress folder of stream ``name`` from ``source`` into ``table``,
     under the cluster's checkpoint folder.
 
     Progress belongs with its output: the folder is keyed by the source, the
-    target table and the warehouse holding it, and when the target table is
-    gone while progress remains, a new generation of the folder is used so the
-    stream starts over instead of resuming into nothing.
+    target table and the warehouse holding it. When the target table is gone
+    while progress remains -- or, for a file-sink target, was replaced by a
+    table without the sink's commit log -- a new generation of the folder is
+    used, so the stream starts over instead of resuming into the wrong table.
     """
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "")
     tag = hashlib.sha256(f"{source}|{table}|{warehouse}".encode("utf-8")).hexdigest()[:12]
     base = os.path.join(checkpoint_dir(spark), "streams", f"{name}-{tag}")
+
+    def usable() -> bool:
+        if not spark.catalog.tableExists(table):
+            return False
+        return _written_by_file_sink(spark, table) if file_sink else True
+
     location, generation = base, 0
-    while has_progress(spark, location) and not spark.catalog.tableExists(table):
+    while has_progress(spark, location) and not usable():
         generation += 1
         location = f"{base}-{generation}"
     return location

@@ -120,3 +120,18 @@ def test_stream_starts_over_when_its_table_is_gone(spark, data_dir):
     spark.sql(f"DROP TABLE {sj.VERDICTS_TABLE}")
     again = sorted(sj.reply_screening_stream(spark, folder).collect())
     assert first == again == sorted(jobs.screen_sql(spark, src).collect())
+
+
+def test_bronze_stream_after_a_batch_refresh_of_its_table(spark, data_dir):
+    from narrata.plans import refresh
+
+    src = f"{data_dir}/sf0.001"
+    folder, lines = land_in_parts(spark, src, "narrative_lines", 2)
+    sj.bronze_stream_ingest(spark, folder)
+    refresh.refresh_bronze(spark, lines)  # a batch job replaces the table
+    # Then a new file lands: its lines under a new path.
+    late = lines.withColumn("file_path", F.concat(F.col("file_path"), F.lit(".late")))
+    late.coalesce(1).write.parquet(os.path.join(folder, "narrative_lines.parquet", "part_late"))
+    got = sorted(sj.bronze_stream_ingest(spark, folder).drop("ingestion_ts").collect())
+    want = sorted(bronze_lines(lines.unionByName(late)).drop("ingestion_ts").collect())
+    assert len(got) == len(want) and got == want
