@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from narrata import grammar as g
 from narrata.operators import questions as q
-from narrata.sources.catalog import create_layers
+from narrata.sources.catalog import create_layers, fresh_table, overwrite_table
 
 # Where statement results land: one row per result row, keyed by statement.
 ANSWERS_TABLE = f"{g.GOLD_DB}.sql_answers"
@@ -42,8 +42,7 @@ def run_screened(
     result_rows`` (verdict ``ran``, ``refused`` or ``failed``).
     """
     create_layers(spark)
-    spark.sql(f"DROP TABLE IF EXISTS {answers_table}")
-    spark.sql(f"CREATE TABLE {answers_table} (statement_id STRING, row_json STRING) USING parquet")
+    fresh_table(spark, answers_table, "statement_id STRING, row_json STRING")
     checks = [q.check_statement(spark, s, allowed) for s in q.accepted_statements(screened)]
     failures: dict[str, str] = {}
     for c in checks:
@@ -119,7 +118,7 @@ def answer_batch(
     """
     create_layers(spark)
     prompts = q.build_prompts(questions, targets)
-    q.complete_prompts(prompts, complete).write.mode("overwrite").saveAsTable(RESPONSES_TABLE)
+    overwrite_table(q.complete_prompts(prompts, complete), RESPONSES_TABLE)
     replies = replies_from_completions(spark.table(RESPONSES_TABLE))
     screened = q.screen_sql(q.extract_sql(q.extract_completion(replies)), targets, front_end)
     allowed = targets.where(F.col("front_end") == front_end).select("target_table").first()

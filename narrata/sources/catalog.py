@@ -73,7 +73,61 @@ def overwrite_tables(tables: Mapping[str, DataFrame], fmt: str = "parquet") -> d
     return rows
 
 
+def _default_location(spark: SparkSession, name: str) -> str:
+    db, table = name.split(".", 1)
+    rows = spark.sql(f"DESCRIBE DATABASE EXTENDED {db}").collect()
+    root = next(r[1] for r in rows if r[0].lower() == "location")
+    return root.rstrip("/") + "/" + table.lower()
+
+
+def _holds_files(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and len(fs.listStatus(path)) > 0
+
+
+def schema_ddl(df: DataFrame) -> str:
+    """Column list of ``df`` as DDL (``name type, ...``)."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def fresh_table(spark: SparkSession, name: str, schema: str, partition: str | None = None) -> None:
+    """An empty table ``name``, replacing any earlier one."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    create_table(spark, name, schema, partition)
+    if spark.table(name).limit(1).count() > 0:
+        # Registered over files of an earlier session: overwrite with nothing.
+        spark.createDataFrame([], spark.table(name).schema).write.insertInto(name, overwrite=True)
+
+
+def create_table(spark: SparkSession, name: str, schema: str, partition: str | None = None) -> None:
+    """Create table ``name`` (Parquet) unless it exists.
+
+    Catalog entries belong to a session while the warehouse folder persists:
+    when the table's folder already holds files from an earlier session, that
+    folder is registered as the table instead of failing.
+    """
+    if spark.catalog.tableExists(name):
+        return
+    parts = f" PARTITIONED BY ({partition})" if partition else ""
+    location = _default_location(spark, name)
+    if _holds_files(spark, location):
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet{parts} LOCATION '{location}'")
+        if partition:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
+    else:
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet{parts}")
+
+
 def _publish(spark: SparkSession, staged: Mapping[str, str]) -> None:
     for name, staging in staged.items():
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+        if _holds_files(spark, _default_location(spark, name)):
+            # The folder is left from another session: take it over and
+            # replace its contents with an ordinary table overwrite.
+            create_table(spark, name, schema_ddl(spark.table(staging)))
+            spark.table(staging).write.insertInto(name, overwrite=True)
+            spark.sql(f"DROP TABLE {staging}")
+        else:
+            spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")

@@ -31,7 +31,7 @@ from narrata.operators import questions as q
 from narrata.operators.bronze import bronze_lines, lines_of_bronze
 from narrata.plans.silver import build_silver
 from narrata.session import reliable_checkpoint
-from narrata.sources.catalog import create_layers
+from narrata.sources.catalog import create_layers, overwrite_table
 from narrata.sources.inputs import read_input
 from narrata.streaming.sinks import ensure_table, has_progress, overwrite_partition, stream_checkpoint
 
@@ -101,7 +101,7 @@ def replace_until_consumed(aggregate: DataFrame, table: str, checkpoint: str, na
     """Keep ``table`` equal to a streaming aggregate (complete mode), until consumed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").saveAsTable(table)
+        overwrite_table(batch, table)
 
     query = (
         aggregate.writeStream.queryName(name)

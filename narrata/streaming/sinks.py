@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from narrata.session import checkpoint_dir
+from narrata.sources.catalog import create_table, fresh_table
 
 
 def _table_location(spark: SparkSession, table: str) -> str | None:
@@ -60,14 +61,14 @@ def has_progress(spark: SparkSession, location: str) -> bool:
 
 
 def ensure_table(spark: SparkSession, table: str, schema: str, fresh: bool, partition: str | None = None) -> None:
-    """Create ``table`` (parquet) if missing; replace it when ``fresh``.
+    """Create ``table`` (parquet) if missing; start it empty when ``fresh``.
 
     ``partition`` names a partition column (see ``overwrite_partition``).
     """
     if fresh:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-    parts = f" PARTITIONED BY ({partition})" if partition else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet{parts}")
+        fresh_table(spark, table, schema, partition)
+    else:
+        create_table(spark, table, schema, partition)
 
 
 def overwrite_partition(df: DataFrame, table: str, column: str, value: int) -> None:

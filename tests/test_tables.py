@@ -70,3 +70,17 @@ def test_relation_audit_flags_other_relations(spark):
         (2, None): (False, True),
         (3, t): (True, False),
     }
+
+
+def test_tables_over_folders_left_by_another_session(spark):
+    from narrata.sources import catalog
+
+    catalog.create_layers(spark)
+    for name in ("orders_gold.leftover_a", "orders_gold.leftover_b"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        # Files an earlier session left in the table's folder, unknown to this catalog.
+        spark.range(3).withColumnRenamed("id", "x").write.mode("overwrite").parquet(catalog._default_location(spark, name))
+    catalog.overwrite_table(spark.range(5).withColumnRenamed("id", "x"), "orders_gold.leftover_a")
+    assert sorted(r.x for r in spark.table("orders_gold.leftover_a").collect()) == list(range(5))
+    catalog.fresh_table(spark, "orders_gold.leftover_b", "x BIGINT")
+    assert spark.table("orders_gold.leftover_b").count() == 0
