@@ -140,17 +140,23 @@ def mode_share_by_year(silver: DataFrame) -> DataFrame:
 def delay_rollup_country_city(silver: DataFrame) -> DataFrame:
     """Orders and mean delay per (country, city), per country, and overall.
 
-    One ``rollup`` (a single Expand + aggregate); ``grouping_id`` names the
-    level so NULL cities or countries in the data cannot be mistaken for
-    subtotals. The grand total is present also for empty input.
+    The levels are sums and counts of the per-city aggregate. The grand total
+    is an aggregate without keys, so it is present also for empty input.
     """
-    rolled = silver.rollup("country", "city").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.avg("delay_days").alias("avg_delay"),
-        F.grouping_id().alias("gid"),
+    cities = silver.groupBy("country", "city").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("delay_days").alias("days"), F.count("delay_days").alias("known")
+    )
+    parts = F.sum("orders").alias("orders"), F.sum("days").alias("days"), F.sum("known").alias("known")
+    countries = cities.groupBy("country").agg(*parts)
+    levels = (
+        cities.select(F.lit("city").alias("level"), "country", "city", "orders", "days", "known"),
+        countries.select(F.lit("country"), "country", F.lit(None).cast("string"), "orders", "days", "known"),
+        countries.agg(*parts).select(
+            F.lit("all"), F.lit(None).cast("string"), F.lit(None).cast("string"), F.coalesce("orders", F.lit(0)), "days", "known"
+        ),
     )
-    level = F.when(F.col("gid") == 0, "city").when(F.col("gid") == 1, "country").otherwise("all")
-    return rolled.select(level.alias("level"), "country", "city", "orders", "avg_delay")
+    rows = levels[0].union(levels[1]).union(levels[2])
+    return rows.select("level", "country", "city", "orders", F.try_divide("days", "known").alias("avg_delay"))
 
 
 # Main transport modes, as title-cased in silver, and their pivot columns.
@@ -329,43 +335,27 @@ def delay_quantiles_by_brand(silver: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def approx_distinct_vehicles_by_country(silver: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_vehicles_by_country(silver: DataFrame) -> DataFrame:
     """Distinct (brand, model, colour) triples per country.
 
-    A HyperLogLog++ sketch per country (``approx_count_distinct``, relative
-    error ``rsd``) answers large countries in one pass with constant-size
-    state. Only countries whose sketch reports fewer than ``exact_below``
-    triples are counted exactly, by a semi-join to those countries and a
-    two-level distinct; that shuffle holds fewer than about ``exact_below``
-    rows per such country, however large the input.
+    Counted exactly in two levels: triples first, which each task reduces
+    before the shuffle and which spreads a large country over all tasks, then
+    the triples of each country.
     """
-    triple = F.struct("vehicle_brand", "vehicle_model", "vehicle_color")
-    sketch = silver.groupBy("country").agg(F.approx_count_distinct(triple, rsd).alias("approx"))
-    small = sketch.where(F.col("approx") < exact_below).select("country")
-    exact = (
-        silver.join(small, "country", "left_semi")
-        .select("country", triple.alias("t"))
-        .distinct()
-        .groupBy("country")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketch.join(exact, "country", "left").select(
-        "country", F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("distinct_vehicles")
-    )
+    triples = silver.groupBy("country", "vehicle_brand", "vehicle_model", "vehicle_color").agg(F.count(F.lit(1)))
+    return triples.groupBy("country").agg(F.count(F.lit(1)).alias("distinct_vehicles"))
 
 
 def approx_top_models(silver: DataFrame, support: float = 0.01) -> DataFrame:
     """(brand, model) pairs holding at least ``support`` of all orders.
 
     Counts come from one partially aggregated group-by (one row per pair per
-    task before the shuffle), so they are exact; the total is summed over that
-    small aggregate.
+    task before the shuffle), so they are exact; the one-row total is joined to
+    them, which leaves the pairs where they are.
     """
     pairs = silver.groupBy("vehicle_brand", "vehicle_model").agg(F.count(F.lit(1)).alias("est_orders"))
-    total = F.sum("est_orders").over(Window.partitionBy())
-    return pairs.withColumn("__total", total).where(
-        F.col("est_orders") >= F.lit(support) * F.col("__total")
-    ).drop("__total")
+    total = pairs.agg(F.sum("est_orders").alias("__total"))
+    return pairs.join(F.broadcast(total), F.col("est_orders") >= F.lit(support) * F.col("__total")).drop("__total")
 
 
 def file_parse_quality(extracted: DataFrame, fields=MISSABLE_FIELDS) -> DataFrame:

@@ -11,7 +11,6 @@ then execution on Spark).
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -20,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from narrata.operators.statements import statement_uses
 from narrata.functions.replies import UNICODE_SPACE, completion_content, screen_status, sql_from_text
 
 
@@ -227,12 +227,6 @@ def question_frequency(questions: DataFrame) -> DataFrame:
 
 # --- statement checks and execution ------------------------------------------
 
-# Functions that reach outside SQL (JVM reflection) and statement forms that run
-# scripts or build names at run time; never allowed in generated SQL.
-REFUSED_FUNCTIONS = ("reflect", "java_method", "try_reflect")
-REFUSED_NODES = ("ScriptTransformation", "PlanWithUnresolvedIdentifier", "ExpressionWithUnresolvedIdentifier")
-
-
 @dataclass(frozen=True)
 class StatementCheck:
     """Outcome of checking one statement before it may run."""
@@ -243,26 +237,6 @@ class StatementCheck:
     reason: str | None
 
 
-def _parsed_plan(spark: SparkSession, sql: str) -> str:
-    return spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).treeString()
-
-
-def relations_read(plan_text: str) -> tuple[str, ...]:
-    """Relations a parsed plan reads: tables, path tables and table functions
-    (as ``name()``), subqueries included, names of its own CTEs excluded."""
-    ctes = set()
-    for names in re.findall(r"CTE \[([^\]]*)\]", plan_text):
-        ctes.update(n.strip().lower() for n in names.split(","))
-    found: list[str] = []
-    for ident in re.findall(r"'UnresolvedRelation \[(.*?)\], \[", plan_text):
-        name = ".".join(p.strip() for p in ident.split(", "))
-        if name.lower() not in ctes:
-            found.append(name)
-    for fn in re.findall(r"'UnresolvedTableValuedFunction \[(.*?)\]", plan_text):
-        found.append(fn.strip() + "()")
-    return tuple(dict.fromkeys(found))
-
-
 def _single_statement(sql: str) -> str:
     text = sql.strip()
     if text.endswith(";"):
@@ -285,21 +259,15 @@ def check_statement(spark: SparkSession, sql: str, allowed: str) -> StatementChe
     reflection function or script transform.
     """
     try:
-        plan = _parsed_plan(spark, _as_subquery(sql))
+        rels, refused = statement_uses(spark, _as_subquery(sql))
     except Exception as exc:
         return StatementCheck(sql, (), "refused", "does not parse as one SELECT: " + type(exc).__name__)
-    rels = relations_read(plan)
     allowed_names = {allowed.lower(), f"spark_catalog.{allowed.lower()}"}
     others = [r for r in rels if r.lower() not in allowed_names]
     if others:
         return StatementCheck(sql, rels, "refused", "reads other relations: " + ", ".join(others))
-    lowered = plan.lower()
-    for fn in REFUSED_FUNCTIONS:
-        if re.search(r"'" + fn + r"\(", lowered):
-            return StatementCheck(sql, rels, "refused", f"calls {fn}")
-    for node in REFUSED_NODES:
-        if node in plan:
-            return StatementCheck(sql, rels, "refused", f"uses {node}")
+    if refused:
+        return StatementCheck(sql, rels, "refused", "uses " + ", ".join(refused))
     return StatementCheck(sql, rels, "accepted", None)
 
 
@@ -322,7 +290,7 @@ def accepted_statements(screened: DataFrame) -> list[str]:
 def run_statement(spark: SparkSession, sql: str) -> DataFrame:
     """Run an accepted statement; each result row as JSON text."""
     result = spark.sql(_as_subquery(sql))
-    return result.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("row_json"))
+    return result.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns]), {"ignoreNullFields": "false"}).alias("row_json"))
 
 
 STATEMENT_SCHEMA = "statement_id string, sql string, verdict string, reason string, relations array<string>"

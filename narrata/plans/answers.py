@@ -54,7 +54,7 @@ def run_screened(
                 "append"
             ).insertInto(answers_table)
         except Exception as exc:  # a statement that fails at run time is reported, not fatal
-            failures[sid] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
+            failures[sid] = f"{type(exc).__name__}: {exc}"
     statements = _statement_table(spark, checks, failures)
     counts = spark.table(answers_table).groupBy("statement_id").agg(F.count(F.lit(1)).alias("result_rows"))
     accepted = screened.where(F.col("status") == "accepted").select("reply_id", "question_id", "sql")

@@ -16,7 +16,7 @@ from narrata.operators.bronze import bronze_lines
 from narrata.operators import questions as q
 from narrata.plans import answers, refresh
 from narrata.plans.silver import SilverParts, build_silver
-from narrata.sources.catalog import create_layers, overwrite_table, overwrite_tables
+from narrata.sources.catalog import create_layers, overwrite_table
 from narrata.session import reliable_checkpoint
 from narrata.sources.inputs import narrative_lines, read_input
 
@@ -30,10 +30,10 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver_shared(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver for jobs that read it several times (dimensions and fact):
-    extracted once and checkpointed, instead of re-running the field
+    """Silver without its text, for jobs that read it several times (dimensions
+    and fact): extracted once and checkpointed, instead of re-running the field
     extraction for every consumer."""
-    return reliable_checkpoint(_silver(spark, folder))
+    return reliable_checkpoint(_silver(spark, folder).drop("record"))
 
 
 # --- bronze and silver -------------------------------------------------------
@@ -236,9 +236,7 @@ def dim_transport(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the fact table (its dimensions are written with it)."""
-    silver = _silver_shared(spark, folder)
-    create_layers(spark)
-    overwrite_tables(refresh.star_tables(silver))
+    refresh.refresh_star(spark, _silver_shared(spark, folder))
     return spark.table(g.FACT_TABLE)
 
 
@@ -260,15 +258,12 @@ def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpis_from_star(spark: SparkSession, folder: str) -> DataFrame:
     """The summary KPIs computed from the fact table alone."""
-    silver = _silver_shared(spark, folder)
-    return metrics.order_summary_kpis(refresh.star_tables(silver)[g.FACT_TABLE])
+    return metrics.order_summary_kpis(fact_orders(spark, folder))
 
 
 def orders_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, late orders and mean rating per (year, quarter), via the star."""
-    silver = _silver_shared(spark, folder)
-    tables = refresh.star_tables(silver)
-    return metrics.orders_by_quarter(tables[g.FACT_TABLE], tables[g.DIM_DATE_TABLE])
+    return metrics.orders_by_quarter(fact_orders(spark, folder), spark.table(g.DIM_DATE_TABLE))
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +278,7 @@ def delay_quantiles_by_brand(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_vehicles_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (brand, model, colour) triples per country."""
-    return metrics.approx_distinct_vehicles_by_country(_silver_shared(spark, folder))
+    return metrics.approx_distinct_vehicles_by_country(_silver(spark, folder))
 
 
 def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,7 +374,5 @@ def file_parse_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def mode_delay_trend_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Mean delay per transport mode and quarter via the star, with the previous quarter's."""
-    tables = refresh.star_tables(_silver_shared(spark, folder))
-    return metrics.mode_delay_trend_by_quarter(
-        tables[g.FACT_TABLE], tables[g.DIM_DATE_TABLE], tables[g.DIM_TRANSPORT_TABLE]
-    )
+    fact = fact_orders(spark, folder)
+    return metrics.mode_delay_trend_by_quarter(fact, spark.table(g.DIM_DATE_TABLE), spark.table(g.DIM_TRANSPORT_TABLE))

@@ -61,13 +61,18 @@ def star_tables(silver: DataFrame) -> dict[str, DataFrame]:
 
 
 def refresh_star(spark: SparkSession, silver: DataFrame, fmt: str = "parquet") -> dict[str, int]:
-    """Replace the four dimensions and the fact together.
+    """Replace the four dimensions, then the fact, which reads their keys from them.
 
-    Keys depend only on silver's content, so the fact's lookups (which
-    recompute the dimension plans) give exactly the keys written.
+    Keys depend only on silver's content, so a fact from before still fits
+    dimensions rebuilt from the same orders.
     """
     create_layers(spark)
-    return overwrite_tables(star_tables(silver), fmt)
+    tables = star_tables(silver)
+    del tables[g.FACT_TABLE]
+    rows = overwrite_tables(tables, fmt)
+    location, vehicle, transport = (spark.table(t) for t in (g.DIM_LOCATION_TABLE, g.DIM_VEHICLE_TABLE, g.DIM_TRANSPORT_TABLE))
+    fact = star.fact_orders(silver, location, vehicle, transport)
+    return rows | overwrite_tables({g.FACT_TABLE: fact}, fmt)
 
 
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:

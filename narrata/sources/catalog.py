@@ -1,4 +1,10 @@
-"""Catalog sinks: layer namespaces, table replacement and staged publishing."""
+"""Catalog sinks: layer namespaces and tables published as fixed versions.
+
+Every write of a table goes to a folder of its own, and the catalog entry is
+then pointed at it. Earlier versions stay, so a DataFrame built from one can
+still be read after the table was replaced; removing old versions is up to
+whoever knows that nothing reads them.
+"""
 
 from __future__ import annotations
 
@@ -21,113 +27,97 @@ def create_layers(spark: SparkSession, layers: Iterable[str] = LAYERS) -> list[s
     return names
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by name."""
-    return spark.table(name)
-
-
-def _write(df: DataFrame, name: str, fmt: str) -> int:
-    """Write ``df`` as table ``name`` and return the rows written.
-
-    The count is an observed metric of the write itself, so no second scan.
-    """
-    obs = Observation(f"rows_{uuid.uuid4().hex}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode(
-        "overwrite"
-    ).saveAsTable(name)
-    return int(obs.get["rows"])
-
-
 def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet") -> int:
     """Replace table ``name`` with ``df``; returns the rows written."""
-    spark = df.sparkSession
-    staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
-    rows = _write(df, staging, fmt)
-    _publish(spark, {name: staging})
-    return rows
+    return overwrite_tables({name: df}, fmt)[name]
 
 
 def overwrite_tables(tables: Mapping[str, DataFrame], fmt: str = "parquet") -> dict[str, int]:
     """Replace several tables together; returns rows written per table.
 
-    Every table is first written under a staging name; only when all writes
-    have succeeded are they swapped in, so a failed run leaves the previous
-    tables in place and can simply be rerun.
+    Catalog entries change only after all new versions are written, so a failed
+    run leaves the previous tables in place and can simply be rerun. Pointing
+    the entries takes no data work, but they change one after another.
     """
-    staged: dict[str, str] = {}
+    versions: dict[str, str] = {}
     rows: dict[str, int] = {}
     run = uuid.uuid4().hex[:12]
-    spark = None
     try:
         for name, df in tables.items():
-            spark = df.sparkSession
-            staging = f"{name}__staging_{run}"
-            rows[name] = _write(df, staging, fmt)
-            staged[name] = staging
+            versions[name] = f"{table_folder(df.sparkSession, name)}-versions/{run}"
+            rows[name] = _write(df, versions[name], fmt)
     except Exception:
-        for staging in staged.values():
-            spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        for name, path in versions.items():
+            _remove(tables[name].sparkSession, path)
         raise
-    if spark is not None:
-        _publish(spark, staged)
+    for name, path in versions.items():
+        point_table(tables[name].sparkSession, name, path, schema_ddl(tables[name]), fmt)
     return rows
 
 
-def _default_location(spark: SparkSession, name: str) -> str:
+def _write(df: DataFrame, path: str, fmt: str) -> int:
+    """Write ``df`` to the new folder ``path`` and return the rows written.
+
+    The count is an observed metric of the write itself, so no second scan.
+    """
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).save(path)
+    return int(obs.get["rows"])
+
+
+def point_table(
+    spark: SparkSession, name: str, path: str, schema: str, fmt: str = "parquet", partition: str | None = None
+) -> None:
+    """Make ``name`` the table of the files in ``path``; files of an earlier version stay."""
+    parts = f" PARTITIONED BY ({partition})" if partition else ""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING {fmt}{parts} LOCATION '{path}'")
+    if partition and holds_files(spark, path):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
+def fresh_table(spark: SparkSession, name: str, schema: str, partition: str | None = None) -> None:
+    """An empty table ``name``, replacing any earlier one."""
+    path = f"{table_folder(spark, name)}-versions/{uuid.uuid4().hex[:12]}"
+    point_table(spark, name, path, schema, partition=partition)
+
+
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder where the catalog would put table ``name``; versions lie beside it."""
     db, table = name.split(".", 1)
     rows = spark.sql(f"DESCRIBE DATABASE EXTENDED {db}").collect()
     root = next(r[1] for r in rows if r[0].lower() == "location")
     return root.rstrip("/") + "/" + table.lower()
 
 
-def _holds_files(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _path(spark: SparkSession, location: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def holds_files(spark: SparkSession, location: str) -> bool:
+    fs, path = _path(spark, location)
     return fs.exists(path) and len(fs.listStatus(path)) > 0
 
 
-def schema_ddl(df: DataFrame) -> str:
-    """Column list of ``df`` as DDL (``name type, ...``)."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+def same_folder(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two locations are one folder, however they name the file system."""
+    (fs, a), (_, b) = _path(spark, one), _path(spark, other)
+    return fs.makeQualified(a).equals(fs.makeQualified(b))
 
 
-def fresh_table(spark: SparkSession, name: str, schema: str, partition: str | None = None) -> None:
-    """An empty table ``name``, replacing any earlier one."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    create_table(spark, name, schema, partition)
-    if spark.table(name).limit(1).count() > 0:
-        # Registered over files of an earlier session: overwrite with nothing.
-        spark.createDataFrame([], spark.table(name).schema).write.insertInto(name, overwrite=True)
+def folders_in(spark: SparkSession, location: str) -> list[str]:
+    """Names of the folders in ``location``, sorted."""
+    fs, path = _path(spark, location)
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()) if fs.exists(path) else []
 
 
-def create_table(spark: SparkSession, name: str, schema: str, partition: str | None = None) -> None:
-    """Create table ``name`` (Parquet) unless it exists.
+def _remove(spark: SparkSession, location: str) -> None:
+    """Delete a version that this run has begun and that no table shows."""
+    fs, path = _path(spark, location)
+    fs.delete(path, True)
 
-    Catalog entries belong to a session while the warehouse folder persists:
-    when the table's folder already holds files from an earlier session, that
-    folder is registered as the table instead of failing.
-    """
-    if spark.catalog.tableExists(name):
-        return
-    parts = f" PARTITIONED BY ({partition})" if partition else ""
-    location = _default_location(spark, name)
-    if _holds_files(spark, location):
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet{parts} LOCATION '{location}'")
-        if partition:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet{parts}")
-
-
-def _publish(spark: SparkSession, staged: Mapping[str, str]) -> None:
-    for name, staging in staged.items():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        if _holds_files(spark, _default_location(spark, name)):
-            # The folder is left from another session: take it over and
-            # replace its contents with an ordinary table overwrite.
-            create_table(spark, name, schema_ddl(spark.table(staging)))
-            spark.table(staging).write.insertInto(name, overwrite=True)
-            spark.sql(f"DROP TABLE {staging}")
-        else:
-            spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+
+def schema_ddl(df: DataFrame) -> str:
+    """Column list of ``df`` as DDL (``name type, ...``)."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)

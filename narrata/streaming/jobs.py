@@ -22,24 +22,24 @@ land, a stream resumes where it stopped.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from narrata import grammar as g
 from narrata.operators import questions as q
 from narrata.operators.bronze import bronze_lines, lines_of_bronze
+from narrata.operators.clean import SILVER_COLUMNS
 from narrata.plans.silver import build_silver
 from narrata.session import reliable_checkpoint
-from narrata.sources.catalog import create_layers, overwrite_table
+from narrata.sources.catalog import create_layers, schema_ddl
 from narrata.sources.inputs import read_input
-from narrata.streaming.sinks import ensure_table, has_progress, overwrite_partition, stream_checkpoint
+from narrata.streaming.sinks import ensure_table, overwrite_partition, replace_output, show_newest, stream_checkpoint
 
 LINES_PER_HOUR_FILE_TABLE = f"{g.BRONZE_DB}.lines_per_hour_file"
 QUESTIONS_PER_WINDOW_SESSION_TABLE = f"{g.GOLD_DB}.questions_per_window_session"
 VERDICTS_TABLE = f"{g.GOLD_DB}.reply_verdicts"
-STREAM_SILVER_TABLE = f"{g.SILVER_DB}.car_orders_stream"
-PARSED_FILES_TABLE = f"{g.SILVER_DB}.parsed_files"
 
 BRONZE_SCHEMA = "value STRING, source_file STRING, file_name STRING, line_seq BIGINT, ingestion_ts TIMESTAMP"
 SILVER_SCHEMA = (
@@ -101,7 +101,7 @@ def replace_until_consumed(aggregate: DataFrame, table: str, checkpoint: str, na
     """Keep ``table`` equal to a streaming aggregate (complete mode), until consumed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(batch, table)
+        replace_output(batch, table, checkpoint, batch_id)
 
     query = (
         aggregate.writeStream.queryName(name)
@@ -112,10 +112,7 @@ def replace_until_consumed(aggregate: DataFrame, table: str, checkpoint: str, na
         .start()
     )
     _finish(query, name)
-
-
-def _fresh(spark: SparkSession, checkpoint: str) -> bool:
-    return not has_progress(spark, checkpoint)
+    show_newest(aggregate.sparkSession, table, checkpoint, schema_ddl(aggregate))
 
 
 # --- bronze ------------------------------------------------------------------
@@ -140,13 +137,13 @@ def bronze_stream(spark: SparkSession, lines: DataFrame, checkpoint: str) -> Non
     A new checkpoint starts a new bronze table; an existing one resumes.
     """
     create_layers(spark)
-    ensure_table(spark, g.BRONZE_TABLE, BRONZE_SCHEMA, fresh=_fresh(spark, checkpoint))
+    ensure_table(spark, g.BRONZE_TABLE, BRONZE_SCHEMA, checkpoint)
     append_until_consumed(bronze_rows(lines), g.BRONZE_TABLE, checkpoint, "bronze_stream_ingest")
 
 
 def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines streamed into the bronze table; returns the table."""
-    checkpoint = stream_checkpoint(spark, "bronze", folder, g.BRONZE_TABLE, file_sink=True)
+    checkpoint = stream_checkpoint(spark, "bronze", folder, g.BRONZE_TABLE)
     bronze_stream(spark, input_stream(spark, folder, "narrative_lines"), checkpoint)
     return _result(spark, g.BRONZE_TABLE)
 
@@ -216,11 +213,8 @@ def reply_screening_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Model replies screened as they arrive; one appended verdict per reply."""
     create_layers(spark)
     targets = read_input(spark, folder, "prompt_targets")
-    checkpoint = stream_checkpoint(spark, "reply_screening", folder, VERDICTS_TABLE, file_sink=True)
-    ensure_table(
-        spark, VERDICTS_TABLE, "reply_id BIGINT, question_id BIGINT, sql STRING, status STRING",
-        fresh=_fresh(spark, checkpoint),
-    )
+    checkpoint = stream_checkpoint(spark, "reply_screening", folder, VERDICTS_TABLE)
+    ensure_table(spark, VERDICTS_TABLE, "reply_id BIGINT, question_id BIGINT, sql STRING, status STRING", checkpoint)
     stream = screened_replies(input_stream(spark, folder, "model_replies"), targets)
     append_until_consumed(stream, VERDICTS_TABLE, checkpoint, "reply_screening")
     return _result(spark, VERDICTS_TABLE)
@@ -229,69 +223,102 @@ def reply_screening_stream(spark: SparkSession, folder: str) -> DataFrame:
 # --- silver ------------------------------------------------------------------
 
 
-def parse_new_files(
-    spark: SparkSession, bronze: DataFrame, silver_table: str, files_table: str, batch_id: int = 0
-) -> None:
-    """Parse the files of ``bronze`` not parsed in an earlier batch; write their
-    silver rows and names as partition ``batch_id`` of the two tables.
+@dataclass(frozen=True)
+class IncrementalTables:
+    """Tables of one incremental silver job.
 
-    Existing rows and keys stay: new records are numbered after the largest key
-    of earlier batches, in (file_path, position) order. Rewriting a batch's own
-    partitions makes a replayed batch idempotent.
+    ``lines``: every line seen, by batch. ``records``: silver rows with the
+    file they come from, by the batch that parsed the file. ``files``: which
+    files each batch parsed. A file's rows count only for its latest batch.
     """
-    done = spark.table(files_table).where(F.col("batch_id") < batch_id).select(
-        F.col("file_path").alias("source_file")
-    )
-    new_lines = bronze.join(done, "source_file", "left_anti")
-    parts = build_silver(lines_of_bronze(new_lines))
-    before = spark.table(silver_table).where(F.col("batch_id") < batch_id)
-    start = before.agg(F.max("order_key").alias("m")).first()["m"]
-    offset = 0 if start is None else int(start) + 1
-    silver = parts.silver.withColumn("order_key", F.col("order_key") + F.lit(offset))
-    silver = reliable_checkpoint(silver.withColumn("batch_id", F.lit(batch_id).cast("long")))
-    overwrite_partition(silver, silver_table, "batch_id", batch_id)
-    # The file list is derived from the table it is written to: materialize it first.
-    new_files = reliable_checkpoint(
-        new_lines.select(F.col("source_file").alias("file_path")).distinct().withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        )
+
+    lines: str
+    records: str
+    files: str
+
+    @staticmethod
+    def named(name: str) -> IncrementalTables:
+        return IncrementalTables(*(f"{g.SILVER_DB}.{name}_{part}" for part in ("lines", "records", "files")))
+
+    def ensure(self, spark: SparkSession, checkpoint: str) -> None:
+        columns = {
+            self.lines: "file_path STRING, line_seq BIGINT, value STRING",
+            self.records: SILVER_SCHEMA + ", file_path STRING",
+            self.files: "file_path STRING",
+        }
+        for table, schema in columns.items():
+            ensure_table(spark, table, schema + ", batch_id BIGINT", checkpoint, "batch_id")
+
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Silver rows as of the latest batch, or the latest below ``before``."""
+        files, records = spark.table(self.files), spark.table(self.records)
+        if before is not None:
+            files, records = files.where(F.col("batch_id") < before), records.where(F.col("batch_id") < before)
+        latest = files.groupBy("file_path").agg(F.max("batch_id").alias("batch_id"))
+        return records.join(latest, ["file_path", "batch_id"], "left_semi")
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """``copy``: tells equal records of one file apart, in key order."""
+    return records.withColumn("copy", F.row_number().over(Window.partitionBy("file_path", "record").orderBy("order_key")))
+
+
+def parse_new_lines(spark: SparkSession, lines: DataFrame, tables: IncrementalTables, batch_id: int) -> None:
+    """Bring silver up to date with ``lines(file_path, line_seq, value)`` as batch ``batch_id``.
+
+    Lines seen before are left out. Every file that has new lines is parsed
+    again as a whole, with its earlier lines. Records that were there keep
+    their key and load time; new ones are numbered after all earlier keys. A
+    batch writes only its own partitions, so it can be repeated.
+    """
+    seen = spark.table(tables.lines).where(F.col("batch_id") < batch_id).drop("batch_id")
+    new = reliable_checkpoint(lines.dropDuplicates(["file_path", "line_seq"]).join(seen, ["file_path", "line_seq"], "left_anti"))
+    touched = reliable_checkpoint(new.select("file_path").distinct())
+    whole = seen.join(touched, "file_path", "left_semi").unionByName(new)
+    parts = build_silver(whole)
+    silver = parts.silver.join(parts.extracted.select("order_key", "file_path"), "order_key")
+
+    earlier = tables.current(spark, before=batch_id)
+    start = spark.table(tables.records).where(F.col("batch_id") < batch_id).agg(F.max("order_key")).first()[0]
+    known = _numbered(earlier.join(touched, "file_path", "left_semi")).select(
+        "file_path", "record", "copy", F.col("order_key").alias("old_key"), F.col("record_created_at").alias("old_time")
     )
-    overwrite_partition(new_files, files_table, "batch_id", batch_id)
+    kept = _numbered(silver).join(known, ["file_path", "record", "copy"], "left")
+    kept = kept.withColumn("order_key", F.coalesce("old_key", F.col("order_key") + F.lit(0 if start is None else start + 1)))
+    kept = kept.withColumn("record_created_at", F.coalesce("old_time", "record_created_at"))
+    # All are derived from tables that they are written to: materialize first.
+    overwrite_partition(reliable_checkpoint(kept.select(*silver.columns)), tables.records, "batch_id", batch_id)
+    overwrite_partition(new, tables.lines, "batch_id", batch_id)
+    overwrite_partition(touched, tables.files, "batch_id", batch_id)
 
 
-def _silver_tables(spark: SparkSession, fresh: bool) -> None:
-    ensure_table(spark, STREAM_SILVER_TABLE, SILVER_SCHEMA + ", batch_id BIGINT", fresh, "batch_id")
-    ensure_table(spark, PARSED_FILES_TABLE, "file_path STRING, batch_id BIGINT", fresh, "batch_id")
+def _silver_columns(records: DataFrame) -> DataFrame:
+    return records.select(*SILVER_COLUMNS)
 
 
 def silver_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse only files not yet in the incremental silver table; keep old rows and keys."""
+    """Parse only files with lines not yet in the incremental silver tables; keep old rows and keys."""
     create_layers(spark)
-    _silver_tables(spark, fresh=False)
-    last = spark.table(PARSED_FILES_TABLE).agg(F.max("batch_id").alias("b")).first()["b"]
-    batch_id = 0 if last is None else int(last) + 1
-    parse_new_files(
-        spark, bronze_lines(read_input(spark, folder, "narrative_lines")),
-        STREAM_SILVER_TABLE, PARSED_FILES_TABLE, batch_id,
-    )
-    return spark.table(STREAM_SILVER_TABLE).drop("batch_id")
+    tables = IncrementalTables.named("incremental")
+    tables.ensure(spark, "batches")
+    last = spark.table(tables.files).agg(F.max("batch_id")).first()[0]
+    lines = lines_of_bronze(bronze_lines(read_input(spark, folder, "narrative_lines")))
+    parse_new_lines(spark, lines, tables, 0 if last is None else last + 1)
+    return _silver_columns(tables.current(spark))
 
 
 def silver_stream_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines streamed in, each micro-batch's new files parsed into silver.
-
-    A file is parsed in the batch where it first appears; its repeated lines
-    are dropped by the stream's de-duplication.
-    """
+    """Lines streamed in; each micro-batch parses the files that it adds lines to."""
     create_layers(spark)
-    checkpoint = stream_checkpoint(spark, "silver_stream", folder, STREAM_SILVER_TABLE)
-    _silver_tables(spark, fresh=_fresh(spark, checkpoint))
+    tables = IncrementalTables.named("stream")
+    checkpoint = stream_checkpoint(spark, "silver_stream", folder, tables.lines)
+    tables.ensure(spark, checkpoint)
 
     def parse_batch(batch: DataFrame, batch_id: int) -> None:
-        parse_new_files(spark, batch, STREAM_SILVER_TABLE, PARSED_FILES_TABLE, batch_id)
+        parse_new_lines(spark, lines_of_bronze(bronze_lines(batch)), tables, batch_id)
 
     query = (
-        bronze_rows(input_stream(spark, folder, "narrative_lines"))
+        input_stream(spark, folder, "narrative_lines")
         .writeStream.queryName("silver_stream")
         .foreachBatch(parse_batch)
         .option("checkpointLocation", checkpoint)
@@ -299,4 +326,6 @@ def silver_stream_parse(spark: SparkSession, folder: str) -> DataFrame:
         .start()
     )
     _finish(query, "silver_stream")
-    return _result(spark, STREAM_SILVER_TABLE).drop("batch_id")
+    for table in (tables.lines, tables.records, tables.files):
+        spark.catalog.refreshTable(table)
+    return _silver_columns(tables.current(spark))
