@@ -133,3 +133,24 @@ def test_question_normalization_folds_case_and_white_space(spark):
     )
     got = {r.question_norm: (r.asks, r.sessions) for r in q.question_frequency(df).collect()}
     assert got == {"average delay?": (3, 2), "average delay!": (1, 1)}
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        # Made-up statements that try to hide what they read.
+        f"SELECT 'CTE [secret.ids]' FROM {T} WHERE 1 IN (SELECT id FROM secret.ids)",
+        f"SELECT {', '.join(f'{i} AS c{i}' for i in range(60))}, reflect('java.lang.System', 'exit', 1) FROM {T}",
+        f"SELECT * FROM hidden, (WITH hidden AS (SELECT 1) SELECT * FROM hidden) AS x, {T}",
+        f"WITH a AS (SELECT * FROM b), b AS (SELECT * FROM {T}) SELECT * FROM a",
+        f"SELECT (SELECT max(id) FROM secret.ids) FROM {T}",
+    ],
+)
+def test_hidden_reads_are_refused(spark, sql):
+    assert q.check_statement(spark, sql, T).verdict == "refused"
+
+
+def test_common_table_expressions_pass(spark):
+    sql = f"WITH a AS (SELECT * FROM {T}), b AS (SELECT city FROM a) SELECT * FROM b JOIN A USING (city)"
+    check = q.check_statement(spark, sql, T)
+    assert (check.verdict, check.relations) == ("accepted", (T,))

@@ -99,3 +99,9 @@ def test_distinct_vehicles_sketch_path_within_bound(spark):
     )
     got = metrics.approx_distinct_vehicles_by_country(many).collect()[0].distinct_vehicles
     assert abs(got - 5000) <= 0.05 * 5000
+
+
+def test_rollup_and_models_of_no_orders(spark):
+    none = spark.createDataFrame([], "country string, city string, delay_days int, vehicle_brand string, vehicle_model string")
+    assert [tuple(r) for r in metrics.delay_rollup_country_city(none).collect()] == [("all", None, None, 0, None)]
+    assert metrics.approx_top_models(none).count() == 0

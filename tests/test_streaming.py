@@ -2,8 +2,12 @@
 also after a stop and restart, and with re-delivered rows."""
 
 import os
+import re
+import subprocess
+import sys
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from narrata import grammar as g
@@ -81,19 +85,54 @@ def test_incremental_silver_keeps_rows_and_keys(spark, data_dir):
 
     src = f"{data_dir}/sf0.001"
     all_lines = spark.read.parquet(f"{src}/narrative_lines.parquet")
-    paths = sorted(r.file_path for r in all_lines.select("file_path").distinct().collect())
-    first = tempfile.mkdtemp(prefix="landing-first-")
-    all_lines.where(F.col("file_path").isin(paths[: len(paths) // 2])).write.parquet(f"{first}/narrative_lines.parquet")
-    spark.sql(f"DROP TABLE IF EXISTS {sj.STREAM_SILVER_TABLE}")
-    spark.sql(f"DROP TABLE IF EXISTS {sj.PARSED_FILES_TABLE}")
-    before = {r.order_key: r.record for r in sj.silver_incremental_refresh(spark, first).collect()}
-    after_rows = sj.silver_incremental_refresh(spark, src).collect()
-    after = {r.order_key: r.record for r in after_rows}
-    assert all(after[k] == v for k, v in before.items())
-    assert len(after) == len(after_rows)
-    want = sorted(r.record for r in build_silver(all_lines).silver.collect())
-    assert sorted(after.values()) == want
-    assert sorted(sj.silver_incremental_refresh(spark, src).collect()) == sorted(after_rows)
+    tables = sj.IncrementalTables.named("trial")
+    tables.ensure(spark, "trial")
+    # Half of every file's lines come first, the others later.
+    columns = "file_path", "line_seq", "value"
+    sj.parse_new_lines(spark, all_lines.where("line_seq % 2 = 0").select(*columns), tables, 0)
+    halves = {r.order_key: (r.file_path, r.record) for r in tables.current(spark).collect()}
+    sj.parse_new_lines(spark, all_lines.select(*columns), tables, 1)
+    rows = tables.current(spark).collect()
+    whole = {r.order_key: (r.file_path, r.record) for r in rows}
+    assert len(whole) == len(rows)
+    assert sorted(r for _, r in whole.values()) == sorted(r.record for r in build_silver(all_lines).silver.collect())
+    # A key never changes its meaning, and unchanged records keep theirs.
+    assert all(whole[k] == v for k, v in halves.items() if k in whole)
+    assert {v for v in halves.values() if v in set(whole.values())} == {v for k, v in halves.items() if k in whole}
+    sj.parse_new_lines(spark, all_lines.select(*columns), tables, 2)
+    assert {r.order_key for r in tables.current(spark).collect()} == set(whole)
+
+
+NEW_PROCESS = """
+import sys
+from pyspark.sql import SparkSession
+from narrata.streaming import jobs
+root, folder, job = sys.argv[1:]
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
+    .config("spark.sql.shuffle.partitions", "4").config("spark.sql.warehouse.dir", root + "/warehouse")
+    .config("spark.checkpoint.dir", root + "/checkpoints").getOrCreate())
+rows = getattr(jobs, job)(spark, folder)
+print("ROWS", rows.count(), sum(r[0] for r in rows.selectExpr("lines" if "lines" in rows.columns else "1").collect()))
+"""
+
+
+@pytest.mark.parametrize("job", ["bronze_stream_ingest", "lines_ingested_per_hour_stream"])
+def test_streams_resume_in_a_new_process(spark, data_dir, job):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/narrative_lines.parquet").where("value <> ''").dropDuplicates(["file_path", "line_seq"])
+    root, landing = tempfile.mkdtemp(prefix="resume-"), tempfile.mkdtemp(prefix="landing-resume-")
+    parts = [lines.where(f"pmod(hash(line_seq), 2) = {i}") for i in (0, 1)]
+
+    def run():
+        out = subprocess.run([sys.executable, "-c", NEW_PROCESS, root, landing, job], capture_output=True, text=True, timeout=300)
+        return [int(n) for n in re.search(r"ROWS (\d+) (\d+)", out.stdout).groups()]
+
+    parts[0].coalesce(1).write.parquet(f"{landing}/narrative_lines.parquet/first")
+    assert run()[1] == parts[0].count()
+    # The first file is archived, another one lands.
+    os.rename(f"{landing}/narrative_lines.parquet/first", f"{root}/archived")
+    parts[1].coalesce(1).write.parquet(f"{landing}/narrative_lines.parquet/second")
+    assert run()[1] == lines.count()
+    assert run()[1] == lines.count()
 
 
 def test_silver_stream_parse_matches_batch_records(spark, data_dir):

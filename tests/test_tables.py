@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from narrata import grammar as g
 from narrata.operators import questions as q
 from narrata.plans import answers, jobs
@@ -72,15 +74,53 @@ def test_relation_audit_flags_other_relations(spark):
     }
 
 
-def test_tables_over_folders_left_by_another_session(spark):
+def test_a_result_outlives_the_table_it_was_built_from(spark):
+    from narrata.sources import catalog
+
+    catalog.create_layers(spark)
+    name = "orders_gold.replaced"
+    catalog.overwrite_table(spark.range(3).withColumnRenamed("id", "x"), name)
+    before = spark.table(name)
+    catalog.overwrite_table(before.selectExpr("x + 10 as y"), name)  # another schema, from the table itself
+    catalog.fresh_table(spark, "orders_gold.emptied", "x BIGINT")
+    assert sorted(r.x for r in before.collect()) == [0, 1, 2]
+    assert sorted(r.y for r in spark.table(name).collect()) == [10, 11, 12]
+    assert spark.table("orders_gold.emptied").count() == 0
+
+
+def test_a_failed_refresh_leaves_all_tables_and_no_files(spark):
+    from pyspark.sql import functions as F
+
     from narrata.sources import catalog
 
     catalog.create_layers(spark)
-    for name in ("orders_gold.leftover_a", "orders_gold.leftover_b"):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        # Files an earlier session left in the table's folder, unknown to this catalog.
-        spark.range(3).withColumnRenamed("id", "x").write.mode("overwrite").parquet(catalog._default_location(spark, name))
-    catalog.overwrite_table(spark.range(5).withColumnRenamed("id", "x"), "orders_gold.leftover_a")
-    assert sorted(r.x for r in spark.table("orders_gold.leftover_a").collect()) == list(range(5))
-    catalog.fresh_table(spark, "orders_gold.leftover_b", "x BIGINT")
-    assert spark.table("orders_gold.leftover_b").count() == 0
+    names = ["orders_gold.pair_a", "orders_gold.pair_b"]
+    catalog.overwrite_tables({n: spark.range(2) for n in names})
+    versions = [f"{catalog.table_folder(spark, n)}-versions" for n in names]
+    before = [catalog.folders_in(spark, v) for v in versions]
+    broken = spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        catalog.overwrite_tables({names[0]: spark.range(9), names[1]: broken})
+    assert [spark.table(n).count() for n in names] == [2, 2]
+    assert [catalog.folders_in(spark, v) for v in versions] == before
+
+
+def test_star_check_is_readable_after_another_refresh(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    checks = jobs.star_integrity_check(spark, folder)
+    jobs.dim_vehicle(spark, folder)
+    jobs.star_schema_refresh(spark, folder)
+    assert checks.count() > 0
+
+
+def test_statements_run_with_null_columns_kept(spark, data_dir):
+    jobs.silver_orders(spark, f"{data_dir}/sf0.001")
+    t = g.SILVER_TABLE
+    # Made-up statements for the test.
+    statements = [f"SELECT city, NULL AS delay FROM {t} LIMIT 1", f"SELECT missing FROM {t}", f"SELECT * FROM secret.ids -- {t}"]
+    rows = [(i, i, s, "accepted") for i, s in enumerate(statements)] + [(9, 9, statements[0], "accepted")]
+    screened = spark.createDataFrame(rows, "reply_id bigint, question_id bigint, sql string, status string")
+    got = {r.reply_id: r for r in answers.run_screened(spark, screened, t).collect()}
+    assert {i: r.verdict for i, r in got.items()} == {0: "ran", 1: "failed", 2: "refused", 9: "ran"}
+    stored = [json.loads(r.row_json) for r in spark.table(answers.ANSWERS_TABLE).collect()]
+    assert len(stored) == 1 and "delay" in stored[0] and stored[0]["delay"] is None
