@@ -46,9 +46,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
     capped = F.coalesce(F.sum("cap").over(before), F.lit(0.0))
     open_weight = F.sum("weight").over(everyone) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     # The words per weight if exactly the sources before this one are capped.
-    rows = rows.withColumn("level", F.greatest((budget - capped) / open_weight, F.lit(0.0)))
+    rows = rows.withColumn("at", F.row_number().over(order)).withColumn("level", F.greatest((budget - capped) / open_weight, F.lit(0.0)))
     fits = F.col("level") * F.col("weight") <= F.col("cap")
-    level = F.min(F.when(fits, F.struct(F.col("cap") / F.col("weight"), F.col("level").alias("level")))).over(everyone)["level"]
+    level = F.min(F.when(fits, F.struct("at", "level"))).over(everyone)["level"]
     return rows.withColumn("level", level).select(
         "source", "source_size", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target")
     )
@@ -97,8 +97,10 @@ def mixed_documents(docs: DataFrame, weight: Column, **options) -> DataFrame:
     A document taken in part keeps its leading words; one not taken goes.
     Documents are told apart by doc_id, so it must be unique.
     """
-    taken = written(mix(docs, weight, **options).where("taken > 0").select("doc_id", "size", "taken"))
-    words = F.col("taken") - F.col("copy") * F.col("size")
-    copies = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1, F.greatest(words, F.lit(1)).cast("int")), "")
-    return copies.withColumn("text", F.when(words >= F.col("size"), F.col("text")).otherwise(cut)).select(docs.columns)
+    taken = written(mix(docs, weight, **options).where("taken > 0").select("doc_id", F.struct("size", "taken").alias("_mix")))
+    times = F.ceil(F.col("_mix.taken") / F.col("_mix.size"))
+    copies = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(0), times - 1)))
+    words = F.col("_mix.taken") - F.col("_copy") * F.col("_mix.size")
+    found = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    cut = F.array_join(F.slice(found, 1, F.greatest(words, F.lit(1)).cast("int")), "")
+    return copies.withColumn("text", F.when(words >= F.col("_mix.size"), F.col("text")).otherwise(cut)).select(docs.columns)
