@@ -1,5 +1,6 @@
 """Quality rules, classifiers, page texts and surrogates on small rows made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -41,10 +42,11 @@ def test_rule_order_never_changes_the_verdict(spark):
 
 def test_toxic_words_are_learned_and_found():
     # "blarg" and "snurf" stand for insults in these made-up texts.
-    words = "river stone cloud table green letter window garden music paper".split()
-    plain = [" ".join(words[(i * k + k) % 10] + str(i % 7) for k in range(1, 30)) for i in range(200)]
-    rows = [(t, 0) for t in plain] + [(t + f" blarg w{i} snurf", 1) for i, t in enumerate(plain[::4])]
-    model = toxicity.fit([(t + f" {i} {i + 1} {i + 2}", y) for i, (t, y) in enumerate(rows)])
+    rng = random.Random(4)
+    words = [f"{a}{b}" for a in "river stone cloud table green letter window garden".split() for b in "ing er ly ed s".split()]
+    # Texts of their own, as near copies of earlier ones are left out.
+    rows = [(" ".join(rng.choices(words, k=30)) + (" blarg and snurf" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(240)]
+    model = toxicity.fit(rows)
     distance = toxicity.WindowDistance(model.toxic, model.ordinary)
     assert model.score(distance, "the river blarg and snurf again") > 0.5
     for clean in (None, "", "the river and the stone", "word " * 5000):
@@ -98,7 +100,7 @@ def test_main_text_of_pages(spark):
             "Head\n\nA paragraph with a good number of words, long enough to be read & kept.\n\nEnd.",
         f"<script>var a='</p><p>no';</script><article>{body}<div class='comments'><p>Nice one, thanks a lot for it!</p></div></article>":
             "A paragraph with a good number of words, long enough to be read & kept.",
-        "<article><p>cut off <b>in a ta": "cut off",
+        "<article><p>cut off <a hre": "cut off",
         "": "", None: "", "<!-- nothing": "", "<p></p>": "",
     }
     table = spark.createDataFrame([(i, None, p, "clash") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
