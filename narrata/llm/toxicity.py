@@ -131,7 +131,7 @@ def _dictionaries(texts: list[tuple[list[bytes], int]], size: int) -> tuple[byte
 
     typical = {
         w: n for w, n in found[1].items()
-        if n >= 3 and n > 5 * share * (n + found[0][w]) and typical_by_chance(n, found[0][w]) < 1
+        if n >= 3 and n > min(5 * share, 0.8) * (n + found[0][w]) and typical_by_chance(n, found[0][w]) < 1
     }
     toxic = b" ".join(sorted(typical, key=lambda w: (typical[w], w)))[-size:]
     runs = [b" ".join(words[i : i + 16]) + b" " for words, label in texts if not label for i in range(0, len(words), 16)]
