@@ -35,16 +35,17 @@ _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
 #: What counts as personal data, in order of precedence.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)*\.\p{L}{2,}+",
-    "secret": r"(?i:(?<![a-z])(?:access_?key|api_?key|passwd|password|secret|token)(?: ?[=:] ?)[\"']?)[\w/+.-]{8,}+[\"']?|(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)",
+    "secret": r"(?i:(?<![a-z])(?=[apst])(?:access_?key|api_?key|passwd|password|secret|token)(?: ?[=:] ?)[\"']?)[\w/+.-]{8,}+[\"']?|(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ip": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
     r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
-    "name": rf"(?<!\w)(?:(?:{_TITLED})\.? {_NAME}(?: {_NAME})?|(?:{_KNOWN}) {_NAME})",
+    "name": rf"(?<!\w)(?=\p{{Lu}})(?:(?:{_TITLED})\.? {_NAME}(?: {_NAME})?|(?:{_KNOWN}) {_NAME})",
 }
-PERSONAL = "|".join(f"(?:{p})" for p in KINDS.values())
+#: Any of them. Its first two conditions hold wherever one can start, and spare most places the long list.
+PERSONAL = r"(?<![a-zA-Z])(?=[\w.%+(\p{Lu}-])(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
