@@ -27,6 +27,8 @@ SYLLABLES = {
     "greek": "βαρ γελ δαν θελ καρ λαν μαρ μελ νορ παλ ραν ροσ σελ ταλ τορ φερ".split(),
 }
 ENDINGS = {"latin": "er", "cyrillic": "ов", "greek": "ης"}
+#: Attempts that keep an entity's length; after them its format has too little room, and stand-ins grow.
+SAME_LENGTH = 6
 
 _TITLED = "|".join(t for titles in TITLES.values() for t in titles)
 _KNOWN = "|".join(n for names in FIRST_NAMES.values() for n in names)
@@ -71,7 +73,7 @@ def _number(digest: Column, at: Column | int, below: int) -> Column:
     return F.pmod(F.conv(F.substr(digest, start.cast("int"), F.lit(4)), 16, 10).cast("int"), F.lit(below))
 
 
-def _pick(digest: Column, at: int, values: list[str]) -> Column:
+def _pick(digest: Column, at: Column | int, values: list[str]) -> Column:
     return F.get(F.array(*map(F.lit, values)), _number(digest, at, len(values)))
 
 
@@ -108,27 +110,38 @@ def _name(entity: Column, key: str, attempt: Column) -> Column:
     for s, syllables in SYLLABLES.items():
         chosen = F.when(female, _pick(for_first, 0, FIRST_NAMES[f"female {s}"])).otherwise(_pick(for_first, 0, FIRST_NAMES[f"male {s}"]))
         new_first = F.when(script == s, chosen).otherwise(new_first)
-        joined = F.concat(*(_pick(for_last, i, syllables) for i in range(1, 5)), F.lit(ENDINGS[s]))
+        # A syllable more with each attempt.
+        chosen = F.transform(F.sequence(F.lit(1), 4 + F.least(attempt, F.lit(20))), lambda i: _pick(for_last, i, syllables))
+        joined = F.concat(F.array_join(chosen, ""), F.lit(ENDINGS[s]))
         new_last = F.when(script == s, F.initcap(joined)).otherwise(new_last)
     return F.concat(titled, F.when(first == "", F.lit("")).otherwise(F.concat(new_first, F.lit(" "))), new_last)
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The stand-in for ``entity``; another ``attempt`` gives another one."""
+    """The stand-in for ``entity``; another ``attempt`` gives another one.
+
+    Mailboxes get a domain of their own, as short names have few stand-ins.
+    Attempts after SAME_LENGTH give longer ones, so that some are always free.
+    """
 
     def of(kind: Column, digest: Column) -> Column:
         lead = F.regexp_extract(entity, r"^(?i:[a-z_]+ ?[=:] ?[\"']?|AKIA|ASIA|[A-Z]{2}(?=\d{2} ?[A-Z0-9]{4}))", 0)
         country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)
         user = F.substring_index(entity, "@", 1)
+        domain = F.translate(F.substr(digest, F.lit(113), F.lit(16)), "0123456789", "ghijklmnop")
         octets = F.concat_ws(".", F.lit("10"), *(_number(digest, i, 256).cast("string") for i in range(3)))
-        return (
-            F.when(kind == "email", F.concat(_same_format(user, digest), F.lit("@example."), _pick(digest, 29, ["com", "net", "org"])))
+        # Addresses that are reserved for documentation.
+        groups = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substr(digest, F.lit(4 * i + 1), F.lit(4))) for i in range(6)))
+        more = F.translate(F.substr(digest, F.lit(97), F.greatest(attempt - SAME_LENGTH, F.lit(0))), "abcdef", "012345")
+        stand_in = (
+            F.when(kind == "email", F.concat(_same_format(user, digest), F.lit("@example."), domain, F.lit(".test")))
             .when(kind.isin("secret", "iban"), F.concat(lead, _same_format(F.substr(entity, F.length(lead) + 1), digest)))
-            .when(kind == "ip", octets)
+            .when(kind == "ip", F.when(attempt > SAME_LENGTH, groups).otherwise(octets))
             .when(kind == "phone", F.concat(country, _same_format(F.substr(entity, F.length(country) + 1), digest)))
             .when(kind == "name", _name(entity, key, attempt))
             .otherwise(_same_format(entity, digest))
         )
+        return F.when(kind.isin("email", "ip", "name"), stand_in).otherwise(F.concat(stand_in, more))
 
     digest = F.sha2(F.concat_ws("|", F.lit(key), same_entity(entity), attempt.cast("string")), 512)
     return _bound(kind_of(entity), lambda k: _bound(digest, lambda d: of(k, d)))
@@ -159,15 +172,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     The same entity gets the same stand-in in all texts, different entities
     different ones, as told by ``key``. Null texts stay null, texts without
-    personal data as they are; repeated rows are treated alike. ``doc_id``
-    tells documents apart; other columns may have any name.
+    personal data as they are; repeated rows are treated alike, with or
+    without a ``doc_id``; other columns may have any name.
     """
     entities = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
-    spotted = written(docs.select("doc_id", F.explode(F.array_distinct(entities)).alias("entity")).withColumn("same", same_entity(F.col("entity"))))
+    # Tells texts apart without a doc_id too.
+    document = F.xxhash64("doc_id", "text")
+    spotted = written(docs.select(document.alias("_doc"), F.explode(F.array_distinct(entities)).alias("entity")).withColumn("same", same_entity(F.col("entity"))))
     retries = written(_retries(written(spotted.groupBy("same").agg(F.min("entity").alias("entity"))), key))
     # Few documents, as first stand-ins seldom meet: mostly a broadcast table.
     known = written(
-        spotted.join(retries, "same").groupBy(F.col("doc_id").alias("_doc")).agg(
+        spotted.join(retries, "same").groupBy("_doc").agg(
             F.map_from_entries(F.collect_set(F.struct("same", "attempt"))).alias("_attempts")
         )
     )
@@ -183,4 +198,4 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         return _bound(F.transform(entities, stand_in), joined)
 
     text = F.when(F.col("text").rlike(PERSONAL), _bound(F.col("_attempts"), rewritten)).otherwise(F.col("text"))
-    return docs.join(known, docs.doc_id == known._doc, "left").withColumn("text", text).select(docs.columns)
+    return docs.join(known, document == known._doc, "left").withColumn("text", text).select(docs.columns)

@@ -139,3 +139,11 @@ def test_distinct_entities_stay_distinct(spark):
     docs = spark.createDataFrame([(i, f"{u}@mail.example") for i, u in enumerate(users)], "doc_id long, text string")
     got = [r.text for r in surrogates.replace_personal_data(docs, "k").collect()]
     assert len(set(got)) == len(users)
+
+
+def test_short_entities_have_enough_stand_ins(spark):
+    # Made-up one-letter mailboxes and every number of four digits after +1.
+    private = [f"{chr(97 + i % 26)}@mail{i // 26}.example" for i in range(100)] + [f"+1 {i // 100:02} {i % 100:02}" for i in range(10_000)]
+    docs = spark.createDataFrame([(None if i % 2 else i, t) for i, t in enumerate(private)], "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(docs, "k").collect()]
+    assert len(set(got)) == len(private) and not set(got) & set(private)
