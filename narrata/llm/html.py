@@ -28,17 +28,26 @@ _INLINE = set(
 )
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-# Elements around menus, notices and the like, and words that name such parts in class, id and role.
+# Elements whose start ends an open paragraph.
+_ENDS_PARAGRAPH = _HEADINGS | set(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form header hgroup hr li "
+    "main menu nav ol p pre search section summary table ul".split()
+)
+# Elements around menus, notices and the like, and whole names of such parts in class, id and role, without hyphens.
 _SURROUNDING = set("nav header footer aside form menu dialog button fieldset".split())
 _NAMES = set(
     "ad ads adv advert advertisement adverts advertising banner breadcrumb breadcrumbs captcha comment comments complementary "
     "consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr header login menu modal nav navbar navigation "
     "newsletter notice notices overlay pagination popup promo promoted promotion related replies reply responses search share "
-    "sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets".split()
+    "sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets "
+    "adbanner adbox adcontainer adslot adunit adwrapper commentform commentlist commentsarea commentssection "
+    "cookiebanner cookieconsent cookienotice gdprbanner leftsidebar mainmenu mainnav mainnavigation mobilemenu navbarnav navlinks "
+    "navmenu newsletterform newslettersignup pagefooter pageheader postcomments postnavigation primarymenu primarynav relatedarticles "
+    "relatedcontent relatedposts rightsidebar sharebar sharebuttons sharelinks sidebarleft sidebarright sitefooter siteheader sitemenu "
+    "sitenav sitenavigation skiplink socialicons sociallinks socialmedia socialshare sponsoredcontent topbar topmenu topnav widgetarea".split()
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
-_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 FEATURES = ("words", "links", "before_words", "before_links", "after_words", "after_links", "surrounding", "article", "heading")
 
@@ -124,8 +133,28 @@ def _surrounds(tag: str, more: str, in_article: bool) -> bool:
         return True
     if "=" not in more and "hidden" not in more.lower():
         return False
-    names = {w.lower() for value in _NAMED.findall(more) for w in _WORDS.findall(value)}
-    return bool(names & _NAMES) or bool(_HIDDEN.search(more))
+    for name, value in _ATTRIBUTE.findall(more):
+        name, value = name.lower(), value.strip("\"'").lower()
+        if name == "hidden" and value != "false" or name == "style" and _NOT_SHOWN.search(value):
+            return True
+        if name in ("class", "id", "role"):
+            names = _NAMES.intersection(value.replace("-", "").replace("_", "").split())
+            if names - {"header"} or names and not in_article:
+                return True
+    return False
+
+
+def _end_implied(around: list[tuple[str, bool, bool]], tag: str) -> None:
+    """Closes the paragraph or list item that the start of ``tag`` ends."""
+    if around and around[-1][0] == "p" and tag in _ENDS_PARAGRAPH:
+        around.pop()
+    if tag == "li":
+        for i in range(len(around) - 1, -1, -1):
+            if around[i][0] in ("ul", "ol", "menu"):
+                break
+            if around[i][0] == "li":
+                del around[i:]
+                break
 
 
 def text_blocks(page: str | None) -> list[tuple[str, int, int, bool, bool, bool]]:
@@ -174,15 +203,17 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, bool, bool, bool]
         finish()
         if tag in _HEADINGS:
             heading = not end
-        elif tag in _EMPTY or tag in ("p", "li", "html", "body") and "=" not in (m["more"] or ""):
+        if not end:
+            _end_implied(around, tag)
+        if tag in _EMPTY or tag in ("html", "body"):
             continue
         if end:
             for i in range(len(around) - 1, -1, -1):
                 if around[i][0] == tag:
                     del around[i:]
-                    in_link = False
+                    in_link = in_link and tag in ("p", "li")
                     break
-        elif tag not in ("html", "body") and not (m["more"] or "").endswith("/"):
+        elif not (m["more"] or "").endswith("/"):
             _, surrounding, article = around[-1] if around else ("", False, False)
             article = article or tag in ("article", "main")
             around.append((tag, surrounding or _surrounds(tag, m["more"] or "", article), article))

@@ -109,6 +109,25 @@ def test_main_text_of_pages(spark):
         assert (got[i].text, got[i].n_chars) == (want, len(want))
 
 
+def test_articles_survive_ordinary_markup():
+    text = "A paragraph with a good number of words, long enough to be read and kept by all."
+    body, tree = f"<p>{text}</p>", html.train()
+    whole = {
+        f'<div class="overflow-hidden"><article>{body}</article></div>',
+        f'<div style="overflow:hidden" aria-hidden="false"><article>{body}</article></div>',
+        f'<div class="site has-sidebar"><article>{body}</article></div>',
+        f'<article><p class="notice">Please note this.</p>{body}</article>',
+        f'<article><p class="notice">Please note this.{body}</article>',
+        f'<article><ul><li class="ad">Buy this.</li></ul>{body}</article>',
+        f'<article><ul><li class="ad">Buy this.<li>{text}</ul></article>',
+        f'<article><div hidden>{body}</div><div style="display: none">{body}</div><div class="post-comments">{body}</div>{body}</article>',
+    }
+    for page in whole:
+        assert html.main_text(page, tree) == text, page
+    titled = f'<article><div class="entry-header"><h1>The title of it</h1></div>{body}</article>'
+    assert html.main_text(titled, tree) == f"The title of it\n\n{text}"
+
+
 # Addresses, numbers, keys and names in these texts are made up.
 PRIVATE = {
     1: "Write to ann.lee7@corp.example or ANN.LEE7@corp.example, call +1 (304) 555-3522.",
