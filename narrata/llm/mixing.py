@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from narrata.llm.storage import SPACES, WORD, written
+from narrata.llm.storage import SPACES, WORD, numbered, written
 
 #: Parts into which the documents of one source are dealt, in sampling order.
 PARTS = 4096
@@ -67,13 +67,20 @@ def mix(
     rows are documents of their own; an empty table gives an empty result;
     other columns are ignored.
     """
+    return _shares(docs, F.monotonically_increasing_id(), weight, weights, total_share, most, seed).drop("row")
+
+
+def _shares(
+    docs: DataFrame, row: Column, weight: Column, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5, most: float = 2.0, seed: int = 0
+) -> DataFrame:
+    """What ``mix`` returns, and ``row``, which tells the rows of ``docs`` apart."""
     u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
     sized = written(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), weight.alias("weight"))
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), weight.alias("weight"), row.alias("row"))
         .withColumn("key", -F.log(u) / F.greatest(F.coalesce("weight", F.lit(LEAST_WEIGHT)), F.lit(LEAST_WEIGHT)))
         # Rises with the key, and spreads documents of small weight too.
         .withColumn("part", F.floor(F.col("key") / (1 + F.col("key")) * PARTS).cast("int"))
-        .select("doc_id", "source", "size", "key", "part", F.monotonically_increasing_id().alias("row"))
+        .select("doc_id", "source", "size", "key", "part", "row")
     )
     parts = written(sized.groupBy("source", "part").agg(F.sum("size").alias("words")))
     targets = written(source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, total_share, most))
@@ -88,18 +95,20 @@ def mix(
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.floor(F.col("target")) - epochs * F.col("source_size") - F.col("before") - F.col("ahead")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return run.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return run.select("row", "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weight: Column, **options) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: one for each time, the last in part if need be.
 
     A document taken in part keeps its leading words; one not taken goes.
-    Documents are told apart by doc_id, so it must be unique.
+    Repeated rows and rows without a doc_id are documents of their own.
     """
-    taken = written(mix(docs, weight, **options).where("taken > 0").select("doc_id", F.struct("size", "taken").alias("_mix")))
+    rows = numbered(docs, "_row")
+    shares = _shares(rows, F.col("_row"), weight, **options)
+    taken = written(shares.where("taken > 0").select(F.col("row").alias("_row"), F.struct("size", "taken").alias("_mix")))
     times = F.ceil(F.col("_mix.taken") / F.col("_mix.size"))
-    copies = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(0), times - 1)))
+    copies = rows.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(0), times - 1)))
     words = F.col("_mix.taken") - F.col("_copy") * F.col("_mix.size")
     found = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.array_join(F.slice(found, 1, F.greatest(words, F.lit(1)).cast("int")), "")

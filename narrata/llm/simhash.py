@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from narrata.llm.components import connected_components
-from narrata.llm.storage import written
+from narrata.llm.storage import numbered, written
 
 SEED = 42
 _SHIFTS = np.arange(8, dtype=np.uint64)
@@ -126,9 +126,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` without near-duplicates: of each group, the row with the smallest doc_id.
+    """``docs`` without near-duplicates: of each group, one row with the smallest doc_id.
 
-    Rows without a doc_id stay. Of repeated rows with one doc_id, all stay.
+    Repeated rows and rows without a doc_id are near-duplicates like any
+    others; a row with a doc_id is kept rather than one without.
     """
-    extra = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(written(extra), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, "_row")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle_words, max_bits)
+    extra = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
+    return rows.join(written(extra), "_row", "left_anti").select(docs.columns)

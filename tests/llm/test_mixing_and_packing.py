@@ -67,6 +67,13 @@ def test_mixed_documents_hold_the_taken_words(spark):
     assert mixing.mixed_documents(docs.limit(0), F.lit(1.0)).count() == 0
 
 
+def test_repeated_and_unnamed_rows_are_mixed_each(spark):
+    rows = [(1, "one two three", "a")] * 6 + [(None, "four five", "a")] * 3 + [(None, "six", None), (2, "seven", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    once = mixing.mixed_documents(docs, F.lit(1.0), weights=(1,), total_share=1.0, most=1.0)
+    assert sorted(map(str, map(tuple, once.collect()))) == sorted(map(str, rows))
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return read_ranks(vocabulary_path())

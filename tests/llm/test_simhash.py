@@ -54,7 +54,14 @@ def test_every_document_gets_its_group(spark):
     assert {r.fingerprint for r in got if r.doc_id == 7} == {"0" * 16}
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [2, 3, 7, 11, 11]
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [2, 3, 7, 11]
+    assert kept.where("doc_id is null").count() == 1
+
+
+def test_one_row_stays_of_repeated_and_unnamed_rows(spark):
+    rows = [(4, "one text, delivered again")] * 5 + [(None, "one text, delivered again")] * 3 + [(None, "and another one without an id")] * 4
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert set(map(tuple, simhash.keep_one_of_each(docs).collect())) == {rows[0], rows[-1]} and simhash.keep_one_of_each(docs).count() == 2
 
 
 @pytest.mark.parametrize("max_bits", [1, 2])
