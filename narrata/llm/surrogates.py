@@ -62,9 +62,24 @@ def kind_of(entity: Column) -> Column:
     return kind
 
 
-def same_entity(entity: Column) -> Column:
-    """What different spellings of one entity share: case, spaces and punctuation don't count."""
-    return F.lower(F.regexp_replace(entity, r"[ ().\"'-]", ""))
+def same_entity(entity: Column, kind: Column | None = None) -> Column:
+    """What different spellings of one entity share, with its kind.
+
+    Separators don't count in phone, card and account numbers, nor dots and
+    spaces in names. They tell mailboxes, addresses and secrets apart, and
+    secrets by case too.
+    """
+
+    def shared(k: Column) -> Column:
+        value = (
+            F.when(k.isin("phone", "card", "iban"), F.lower(F.regexp_replace(entity, r"[ ().-]", "")))
+            .when(k == "name", F.lower(F.regexp_replace(entity, r"[ .-]", "")))
+            .when(k == "secret", entity)
+            .otherwise(F.lower(entity))
+        )
+        return F.concat(k, F.lit(" "), value)
+
+    return _bound(kind_of(entity) if kind is None else kind, shared)
 
 
 def _number(digest: Column, at: Column | int, below: int) -> Column:
@@ -157,7 +172,7 @@ def _retries(found: DataFrame, key: str) -> DataFrame:
     """
     current = written(found.select("same", "entity", F.lit(0).alias("attempt")))
     while True:
-        named = written(current.withColumn("given", same_entity(surrogate(F.col("entity"), key, F.col("attempt")))))
+        named = written(current.withColumn("given", same_entity(surrogate(F.col("entity"), key, F.col("attempt")), F.substring_index("same", " ", 1))))
         first = named.groupBy("given").agg(F.min(F.struct("attempt", "same")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
         twice = named.join(first, "given").where("struct(attempt, same) <> first").select("same")
         real = named.join(found.select(F.col("same").alias("given")), "given", "left_semi").select("same")

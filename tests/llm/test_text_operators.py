@@ -166,3 +166,11 @@ def test_short_entities_have_enough_stand_ins(spark):
     docs = spark.createDataFrame([(None if i % 2 else i, t) for i, t in enumerate(private)], "doc_id long, text string")
     got = [r.text for r in surrogates.replace_personal_data(docs, "k").collect()]
     assert len(set(got)) == len(private) and not set(got) & set(private)
+
+
+def test_punctuation_tells_addresses_apart(spark):
+    # Made-up addresses that differ in their dots and hyphens only, and one number in two formats.
+    private = ["192.168.1.11", "192.168.11.1", "x@ab.example", "x@a-b.example", "x.y@ab.example", "xy@ab.example", "4943339490429605", "4943-3394-9042-9605"]
+    docs = spark.createDataFrame(list(enumerate(private)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    assert len(set(got[:6])) == 6 and got[6] == got[7].replace("-", "")
