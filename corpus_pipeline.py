@@ -14,7 +14,7 @@ from narrata.llm import mixing, packing, simhash, toxicity
 from narrata.llm.queries import surrogate_key, vocabulary_path
 from narrata.llm.storage import written
 from narrata.llm.surrogates import replace_personal_data
-from narrata.llm.tokens import read_ranks
+from narrata.llm.tokens import read_added_tokens, read_ranks
 from narrata.sources.inputs import read_input
 
 
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences."""
-    return packing.pack(docs, read_ranks(vocabulary_path()), capacity=1024, end_id=2)
+    return packing.pack(docs, read_ranks(vocabulary_path()), capacity=1024, end_id=2, added=read_added_tokens(vocabulary_path()))
 
 
 STAGES = [

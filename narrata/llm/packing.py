@@ -19,7 +19,7 @@ from narrata.llm.tokens import Encoder
 PARTS = 256
 
 
-def token_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int, end_id: int, added: dict[str, int] | None = None) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: each document's tokens, cut where they exceed a sequence.
 
     A document's ids end with ``end_id``. All pieces but the first have
@@ -27,7 +27,7 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int, end_id
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = Encoder(ranks), np.array([end_id], "<u4").tobytes()
+        encode, end = Encoder(ranks, added), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.doc_id.array, batch.text):
@@ -146,17 +146,18 @@ def _slots(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     return np.array(sorted(rows), "int64").reshape(-1, 5)
 
 
-def pack(docs: DataFrame, ranks: dict[bytes, int], capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack(docs: DataFrame, ranks: dict[bytes, int], capacity: int = 1024, end_id: int = 2, added: dict[str, int] | None = None) -> DataFrame:
     """Every piece of every document with its sequence and its place there.
 
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
     Null and empty texts are one token, ``end_id``; repeated rows are packed
     each; other columns are ignored; an empty table gives an empty result.
+    ``added`` has texts that are one token each, with their ids.
     Only the histogram of lengths, at most ``capacity`` rows, reaches the driver.
     """
     part = F.pmod(F.xxhash64("doc_id", "piece", "copy"), F.lit(PARTS)).cast("int")
     pieces = written(
-        token_pieces(docs, ranks, capacity, end_id).withColumn("copy", F.monotonically_increasing_id()).withColumn("part", part)
+        token_pieces(docs, ranks, capacity, end_id, added).withColumn("copy", F.monotonically_increasing_id()).withColumn("part", part)
     )
     sizes = written(pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")))
     slots = _slots(configurations({r.length: r.n for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from narrata.llm import attention, html, mixing, packing, rules, simhash, toxicity, vectors
 from narrata.llm.surrogates import replace_personal_data
-from narrata.llm.tokens import read_ranks
+from narrata.llm.tokens import read_added_tokens, read_ranks
 from narrata.sources.inputs import read_input
 
 
@@ -65,4 +65,4 @@ def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFra
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 1024."""
-    return packing.pack(read_input(spark, folder, "documents"), read_ranks(vocabulary_path()), capacity=1024, end_id=2)
+    return packing.pack(read_input(spark, folder, "documents"), read_ranks(vocabulary_path()), capacity=1024, end_id=2, added=read_added_tokens(vocabulary_path()))

@@ -26,15 +26,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in t): i for t, i in vocabulary["model"]["vocab"].items() if t not in special}
 
 
+def read_added_tokens(path: str) -> dict[str, int]:
+    """Texts and ids of the tokens that a ``tokenizers`` file adds to its model."""
+    with open(path, encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f).get("added_tokens", ())}
+
+
 class Encoder:
     """Text to token ids, as the bytes of little-endian unsigned 32-bit numbers.
 
     Merges never cross from a character to the white space after it, so a text
     whose white space stands alone is encoded word by word, and words already
-    met cost one look-up.
+    met cost one look-up. Each of the ``added`` tokens is one id wherever its
+    text stands; without them, that text is encoded like any other.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int] | None = None):
+        self.added = {t: np.array([i], "<u4").tobytes() for t, i in (added or {}).items()}
+        self.parts = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.bpe = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
         self.pairs = re.compile(r"\s\s")
@@ -44,6 +53,11 @@ class Encoder:
 
     def __call__(self, text: str | None) -> bytes:
         text = text or ""
+        if any(t in text for t in self.added):
+            return b"".join(self.added.get(part) or self._plain(part) for part in self.parts.split(text))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         if self.pairs.search(text):
             return self._encode(text)
         first, *words = text.split(" ")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from narrata.llm import mixing, packing
 from narrata.llm.queries import vocabulary_path
 from narrata.llm.token_files import document_lengths
-from narrata.llm.tokens import Encoder, read_ranks
+from narrata.llm.tokens import Encoder, read_added_tokens, read_ranks
 
 TEXTS = [None, "", "a", "one two", "x" * 50, "word " * 3000, "tab\tand\n\nlines  twice ", "'s it's", "日本 語 <|endoftext|>", "same text", "same text"]
 
@@ -92,6 +92,15 @@ def test_encoder_gives_the_vocabulary_s_ids(ranks):
             assert np.frombuffer(encode(text), "<u4").tolist() == plain_ids(text)
 
 
+def test_added_tokens_are_packed_as_one_id(spark, ranks):
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "two  spaces <|endoftext|>\nand a line", "<|endoftext"]
+    tokenizer, docs = Tokenizer.from_file(vocabulary_path()), spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.length, r.ids_crc32) for r in packing.pack(docs, ranks, added=read_added_tokens(vocabulary_path())).collect()}
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        assert got[i] == (len(ids), zlib.crc32(ids.tobytes()))
+
+
 def test_packed_pieces_round_trip(spark, ranks):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)] + [(3, "one two", 0)], "doc_id long, text string, length int")
     got = packing.pack(docs, ranks, capacity=64, end_id=2).toPandas()
