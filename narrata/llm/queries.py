@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from narrata.llm import attention, html, mixing, packing, rules, simhash, toxicity, vectors
+from narrata.llm import attention, html, mixing, packing, resampling, rules, simhash, toxicity, vectors, warc
 from narrata.llm.surrogates import replace_personal_data
 from narrata.llm.tokens import read_added_tokens, read_ranks
+from narrata.session import checkpoint_dir
 from narrata.sources.inputs import read_input
 
 
@@ -66,3 +68,22 @@ def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFra
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 1024."""
     return packing.pack(read_input(spark, folder, "documents"), read_ranks(vocabulary_path()), capacity=1024, end_id=2, added=read_added_tokens(vocabulary_path()))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page as read back from web archives, with how it is stored there."""
+    archives = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(read_input(spark, folder, "pages"), archives)
+    records = warc.read_records(warc.index_archives(spark, archives))
+    stored = F.when(F.col("type") == "revisit", F.substring_index("digest", ":", -1)).otherwise(F.sha1("payload"))
+    return records.select(
+        warc.page_of(F.col("record_id")).alias("page_id"), F.col("payload_length").alias("payload_bytes"), stored.alias("payload_digest"),
+        F.col("type").alias("record_type"), warc.page_of(F.col("refers_to")).alias("refers_to"), "url",
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the ``benchmark`` texts, and the rank of the 5% drawn by it."""
+    return resampling.resample(read_input(spark, folder, "documents"), read_input(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )
