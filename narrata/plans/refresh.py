@@ -16,7 +16,7 @@ from narrata.operators import metrics, star
 from narrata.operators.bronze import bronze_lines, lines_of_bronze
 from narrata.operators.clean import clean_orders, rejected_orders
 from narrata.plans.silver import build_silver
-from narrata.sources.catalog import create_layers, overwrite_table, overwrite_tables
+from narrata.sources.catalog import NewVersions, create_layers, overwrite_table, overwrite_tables
 
 
 def _row_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -61,18 +61,20 @@ def star_tables(silver: DataFrame) -> dict[str, DataFrame]:
 
 
 def refresh_star(spark: SparkSession, silver: DataFrame, fmt: str = "parquet") -> dict[str, int]:
-    """Replace the four dimensions, then the fact, which reads their keys from them.
+    """Replace the four dimensions and the fact as one unit.
 
-    Keys depend only on silver's content, so a fact from before still fits
-    dimensions rebuilt from the same orders.
+    The fact takes its keys from the new dimensions as written. No table is
+    shown before all five are, so a failed refresh leaves the old ones, which
+    fit each other.
     """
     create_layers(spark)
-    tables = star_tables(silver)
-    del tables[g.FACT_TABLE]
-    rows = overwrite_tables(tables, fmt)
-    location, vehicle, transport = (spark.table(t) for t in (g.DIM_LOCATION_TABLE, g.DIM_VEHICLE_TABLE, g.DIM_TRANSPORT_TABLE))
-    fact = star.fact_orders(silver, location, vehicle, transport)
-    return rows | overwrite_tables({g.FACT_TABLE: fact}, fmt)
+    with NewVersions(spark, fmt) as new:
+        new.write(g.DIM_DATE_TABLE, star.dim_date(silver))
+        location = new.write(g.DIM_LOCATION_TABLE, star.dim_location(silver))
+        vehicle = new.write(g.DIM_VEHICLE_TABLE, star.dim_vehicle(silver))
+        transport = new.write(g.DIM_TRANSPORT_TABLE, star.dim_transport(silver))
+        new.write(g.FACT_TABLE, star.fact_orders(silver, location, vehicle, transport))
+    return new.rows
 
 
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,26 +34,87 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet") -> int:
 
 
 def overwrite_tables(tables: Mapping[str, DataFrame], fmt: str = "parquet") -> dict[str, int]:
-    """Replace several tables together; returns rows written per table.
+    """Replace several tables together (see ``NewVersions``); returns rows written per table."""
+    if not tables:
+        return {}
+    with NewVersions(next(iter(tables.values())).sparkSession, fmt) as new:
+        for name, df in tables.items():
+            new.write(name, df)
+    return new.rows
+
+
+class NewVersions:
+    """New versions of several tables, shown together once all of them are written.
 
-    Catalog entries change only after all new versions are written, so a failed
-    run leaves the previous tables in place and can simply be rerun. Pointing
-    the entries takes no data work, but they change one after another.
+    Used as a context. Catalog entries change at its end only, so when anything
+    in it fails, all tables stay as they were, what was written is removed, and
+    the run can simply be repeated. Pointing the entries takes no data work;
+    they change one after another, in the order of writing, and if one can't
+    change, those before it are changed back.
     """
-    versions: dict[str, str] = {}
-    rows: dict[str, int] = {}
-    run = uuid.uuid4().hex[:12]
-    try:
-        for name, df in tables.items():
-            versions[name] = f"{table_folder(df.sparkSession, name)}-versions/{run}"
-            rows[name] = _write(df, versions[name], fmt)
-    except Exception:
-        for name, path in versions.items():
-            _remove(tables[name].sparkSession, path)
-        raise
-    for name, path in versions.items():
-        point_table(tables[name].sparkSession, name, path, schema_ddl(tables[name]), fmt)
-    return rows
+
+    def __init__(self, spark: SparkSession, fmt: str = "parquet"):
+        self.spark, self.fmt, self.run = spark, fmt, uuid.uuid4().hex[:12]
+        self.rows: dict[str, int] = {}
+        self._paths: dict[str, str] = {}
+        self._schemas: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write the new version of ``name`` and return it, as tables written later may build on it."""
+        self._paths[name] = f"{table_folder(self.spark, name)}-versions/{self.run}"
+        self.rows[name] = _write(df, self._paths[name], self.fmt)
+        self._schemas[name] = schema_ddl(df)
+        return self.spark.read.format(self.fmt).schema(df.schema).load(self._paths[name])
+
+    def __enter__(self) -> NewVersions:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        if failure is None:
+            try:
+                self._show()
+                return
+            except Exception:
+                self._discard()
+                raise
+        self._discard()
+
+    def _show(self) -> None:
+        earlier: list[tuple[str, TableFiles | None]] = []
+        try:
+            for name, path in self._paths.items():
+                earlier.append((name, table_files(self.spark, name)))
+                point_table(self.spark, name, path, self._schemas[name], self.fmt)
+        except Exception:
+            for name, files in reversed(earlier):
+                if files is None:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                else:
+                    point_table(self.spark, name, files.location, files.schema, files.fmt, files.partition)
+            raise
+
+    def _discard(self) -> None:
+        for path in self._paths.values():
+            _remove(self.spark, path)
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """Where a table's files are and how to read them."""
+
+    location: str
+    schema: str
+    fmt: str
+    partition: str | None
+
+
+def table_files(spark: SparkSession, name: str) -> TableFiles | None:
+    """What the catalog says of table ``name``, None if there is none."""
+    if not spark.catalog.tableExists(name):
+        return None
+    said = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name in ('Location', 'Provider')").collect()}
+    partition = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    return TableFiles(said["Location"], schema_ddl(spark.table(name)), said["Provider"].lower(), partition[0] if partition else None)
 
 
 def _write(df: DataFrame, path: str, fmt: str) -> int:
@@ -69,6 +131,12 @@ def point_table(
     spark: SparkSession, name: str, path: str, schema: str, fmt: str = "parquet", partition: str | None = None
 ) -> None:
     """Make ``name`` the table of the files in ``path``; files of an earlier version stay."""
+    now = table_files(spark, name)
+    if now and (now.schema, now.fmt, now.partition, partition) == (schema, fmt.lower(), None, None):
+        # One catalog call, so that readers always find the table.
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return
     parts = f" PARTITIONED BY ({partition})" if partition else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({schema}) USING {fmt}{parts} LOCATION '{path}'")
