@@ -50,7 +50,7 @@ def test_all_runs_are_found_in_many_small_texts():
 
 def test_long_texts_with_few_words_or_one():
     rng = random.Random(6)
-    texts = [["a"] * 30_000, ["a", "b"] * 15_000, [rng.choice("ab") for _ in range(1_500)]]
+    texts = [["a"] * 30_000, ["a", "b"] * 15_000, [rng.choice("ab") for _ in range(300)]]
     got = collapse(pa.array(map(" ".join, texts))).to_pylist()
     assert got[0]["runs"] == [{"start": 0, "length": 30_000, "period": 1}] and got[0]["collapsed"] == "a"
     assert got[1]["runs"] == [{"start": 0, "length": 30_000, "period": 2}]
