@@ -85,9 +85,9 @@ FACT_COLUMNS = (
 
 
 def fact_orders(
-    silver: DataFrame, location: DataFrame, vehicle: DataFrame, transport: DataFrame
+    silver: DataFrame, location: DataFrame, vehicle: DataFrame, transport: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One fact row per silver row with date keys and dimension keys.
+    """One fact row per silver row with date keys, dimension keys and the columns ``keep``.
 
     Left equi-joins on the natural keys; the dimensions are aggregates of
     silver, so AQE turns these into broadcast joins when they are small and
@@ -104,6 +104,7 @@ def fact_orders(
         date_key(F.col("order_date")).alias("order_date_key"),
         date_key(F.col("shipment_date")).alias("shipment_date_key"),
         *FACT_COLUMNS[3:],
+        *keep,
     )
 
 

@@ -144,6 +144,33 @@ def point_table(
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
+def partition_folders(spark: SparkSession, name: str) -> dict[str, str]:
+    """The folder of each partition of ``name`` by its value; none if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    folders = {}
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        column, value = spec.split("=", 1)
+        said = spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION ({column} = '{value}')").where("col_name = 'Location'")
+        folders[value] = said.first()[1]
+    return folders
+
+
+def point_partition(spark: SparkSession, name: str, column: str, value: int, path: str) -> None:
+    """Make the files in ``path`` the partition ``column = value`` of ``name``, in one catalog call."""
+    spec = f"PARTITION ({column} = {int(value)})"
+    if spark.sql(f"SHOW PARTITIONS {name} {spec}").isEmpty():
+        spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION '{path}'")
+    else:
+        spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    fs, path = _path(spark, location)
+    fs.mkdirs(path)
+
+
 def fresh_table(spark: SparkSession, name: str, schema: str, partition: str | None = None) -> None:
     """An empty table ``name``, replacing any earlier one."""
     path = f"{table_folder(spark, name)}-versions/{uuid.uuid4().hex[:12]}"
