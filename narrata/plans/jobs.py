@@ -271,6 +271,12 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_all(spark, narrative_lines(spark, folder))
 
 
+def text_folder_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all tables from the order narratives in the text files of ``folder``; return silver."""
+    refresh.refresh_from_text(spark, folder)
+    return spark.table(g.SILVER_TABLE)
+
+
 def delay_quantiles_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     """Per brand with a known delay: exact count, approximate median and p90."""
     return metrics.delay_quantiles_by_brand(_silver(spark, folder))

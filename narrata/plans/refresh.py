@@ -17,6 +17,7 @@ from narrata.operators.bronze import bronze_lines, lines_of_bronze
 from narrata.operators.clean import clean_orders, rejected_orders
 from narrata.plans.silver import build_silver
 from narrata.sources.catalog import NewVersions, create_layers, overwrite_table, overwrite_tables
+from narrata.sources.inputs import FILE_LINEAGE, read_text_lines
 
 
 def _row_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -96,13 +97,25 @@ def refresh_all(spark: SparkSession, lines: DataFrame, fmt: str = "parquet") ->
     Each layer reads the table the previous one wrote, so a rerun on the same
     input rebuilds the same tables (load-time columns aside).
     """
-    counts: dict[str, int] = {}
-    counts.update(refresh_bronze(spark, lines, fmt))
-    counts.update(refresh_silver(spark, spark.table(g.BRONZE_TABLE), fmt))
+    return _row_counts(spark, refresh_bronze(spark, lines, fmt) | _refresh_from_bronze(spark, fmt))
+
+
+def refresh_from_text(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The same from the text files under ``path``.
+
+    Bronze then also has each line's file size, block start and length, and the
+    file's modification time.
+    """
+    create_layers(spark)
+    bronze = bronze_lines(read_text_lines(spark, path), lineage=FILE_LINEAGE, repeats=False)
+    counts = {g.BRONZE_TABLE: overwrite_table(bronze, g.BRONZE_TABLE, fmt)}
+    return _row_counts(spark, counts | _refresh_from_bronze(spark, fmt))
+
+
+def _refresh_from_bronze(spark: SparkSession, fmt: str) -> dict[str, int]:
+    counts = refresh_silver(spark, spark.table(g.BRONZE_TABLE), fmt)
     silver = spark.table(g.SILVER_TABLE)
-    counts.update(refresh_star(spark, silver, fmt))
-    counts.update(refresh_gold(spark, silver, fmt))
-    return _row_counts(spark, counts)
+    return counts | refresh_star(spark, silver, fmt) | refresh_gold(spark, silver, fmt)
 
 
 def table_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

@@ -18,29 +18,37 @@ def narrative_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "narrative_lines")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files under ``path`` as landed lines, one row per physical line.
+#: What a text scan also tells of each line's file and block.
+FILE_LINEAGE = ("file_mtime", "file_size", "block_start", "block_length")
+
 
-    Gives the same columns as the line table. ``line_seq`` is the split's byte
-    offset plus the line's index inside the split: at most one line starts per
-    byte, so it is unique and ascending within a file (with gaps), which is all
-    record assembly needs. The index comes from a window per split, so no
-    window is larger than one input split.
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files under ``path``, also in folders below it, as landed lines: one row per physical line.
+
+    Gives the columns of the line table, and size, block start and block length
+    of the file part a line was read from. Lines end at LF, CR LF or CR; a byte
+    order mark isn't text. ``line_seq`` is the block's start plus the line's
+    index inside the block: at most one line starts per byte, so it is unique
+    and ascending within a file (with gaps), which is all record assembly
+    needs. The index comes from a window per block, so no window is larger
+    than one input split.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
         "value",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        "_metadata.file_path",
+        "_metadata.file_name",
         F.col("_metadata.file_modification_time").alias("file_mtime"),
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_block_length").alias("block_length"),
         F.monotonically_increasing_id().alias("scan_seq"),
     )
-    w = Window.partitionBy("file_path", "split_start").orderBy("scan_seq")
+    w = Window.partitionBy("file_path", "block_start").orderBy("scan_seq")
     return raw.select(
         "file_path",
         "file_name",
-        (F.col("split_start") + F.row_number().over(w) - 1).alias("line_seq"),
+        (F.col("block_start") + F.row_number().over(w) - 1).alias("line_seq"),
         "value",
-        "file_mtime",
         F.current_timestamp().alias("ingested_at"),
+        *FILE_LINEAGE,
     )

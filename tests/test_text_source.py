@@ -36,3 +36,41 @@ def test_text_files_split_into_many_splits_assemble_like_whole_files(spark):
 
     assert [(local(p), r) for _, p, r in got] == [(local(p), r) for _, p, r in want]
     assert [k for k, _, _ in got] == list(range(len(want)))
+
+
+def test_all_tables_are_rebuilt_from_a_folder_of_text_files(spark):
+    from narrata import grammar as g
+    from narrata.plans import jobs
+    from narrata.plans.silver import build_silver
+
+    folder = tempfile.mkdtemp(prefix="landing-text-")
+    os.mkdir(os.path.join(folder, "later"))
+    lines = ["", *wrapped(" ".join([R1, R2, R3] * 30), 40)]
+    text = {
+        "lf.txt": "\n".join(lines),
+        "later/crlf.txt": "\r\n".join(lines) + "\r\n",
+        "cr.txt": "﻿" + "\r".join(lines),  # with a byte order mark
+        "empty.txt": "",
+        "blank.txt": " \n\n",
+    }
+    for name, content in text.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(content)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        silver = jobs.text_folder_refresh(spark, folder)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+    one_file = spark.createDataFrame([("x", i, v) for i, v in enumerate(lines)], "file_path string, line_seq long, value string")
+    columns = [c for c in silver.columns if c not in ("order_key", "record_created_at")]
+    want = sorted(map(repr, build_silver(one_file).silver.select(*columns).collect()))
+    assert want and sorted(map(repr, silver.select(*columns).collect())) == sorted(want * 3)
+    assert silver.select("order_key").distinct().count() == silver.count()
+    assert spark.table(g.FACT_TABLE).count() == silver.count()
+
+    bronze = spark.table(g.BRONZE_TABLE)
+    sizes = {r.file_name: r.file_size for r in bronze.select("file_name", "file_size").distinct().collect()}
+    assert sizes == {os.path.basename(n): len(c.encode()) for n, c in text.items() if c}
+    assert bronze.where("block_length > 1500 or block_start >= file_size or file_mtime is null or ingestion_ts is null").isEmpty()
