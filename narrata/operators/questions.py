@@ -14,9 +14,11 @@ import hashlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from queue import Empty, SimpleQueue
+from threading import Thread
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from narrata.operators.statements import statement_uses
@@ -66,40 +68,54 @@ def build_prompts(questions: DataFrame, targets: DataFrame) -> DataFrame:
     return with_prompt.select("question_id", "front_end", "prompt", request.alias("request"))
 
 
-COMPLETION_SCHEMA = "question_id bigint, front_end string, request string, response string, error string"
+COMPLETION_SCHEMA = "question_id bigint, front_end string, request string, response string, error string, outcome string"
 
 
-def complete_prompts(requests: DataFrame, complete: Callable[[str], str], concurrency: int = 8) -> DataFrame:
+def complete_prompts(
+    requests: DataFrame, complete: Callable[[str], str | None], concurrency: int = 8, time_limit: Column | None = None
+) -> DataFrame:
     """Call ``complete(request_json) -> response_body`` once per request.
 
     Runs in ``mapInPandas`` so calls spread over all tasks; inside a task up to
     ``concurrency`` calls are in flight at once (model calls wait on the
-    network). A failed call is kept as ``error`` instead of failing the job. A
-    retried task calls the model again, so callers should store this result
-    before using it.
+    network). ``time_limit``, over the columns of ``requests``, gives each call
+    its limit in seconds; null means none. A failed or hung call is kept with
+    its ``error`` and ``outcome`` instead of failing the job. A retried task
+    calls the model again, so callers should store this result before using it.
+
+    A call that is over its limit can't be stopped from outside; it is left to
+    a daemon thread, which keeps neither other calls nor the end of the
+    process waiting.
     """
 
-    def one(req: str) -> tuple[str | None, str | None]:
+    def one(request: str, limit: float | None) -> tuple[str | None, str | None, str]:
+        answers: SimpleQueue[tuple[str | None, str | None, str]] = SimpleQueue()
+
+        def call() -> None:
+            try:
+                answers.put((complete(request), None, "ok"))
+            except Exception as exc:  # the model's failure is data, not a job failure
+                answers.put((None, f"{type(exc).__name__}: {exc}", "error"))
+
+        if limit is None:
+            call()
+        else:
+            Thread(target=call, daemon=True).start()
         try:
-            return complete(req), None
-        except Exception as exc:  # the model's failure is data, not a job failure
-            return None, f"{type(exc).__name__}: {exc}"
+            return answers.get(timeout=limit)
+        except Empty:
+            return None, f"no answer within {limit:g} s", "timeout"
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             for batch in batches:
-                results = list(pool.map(one, batch["request"]))
-                yield pd.DataFrame(
-                    {
-                        "question_id": batch["question_id"],
-                        "front_end": batch["front_end"],
-                        "request": batch["request"],
-                        "response": [r for r, _ in results],
-                        "error": [e for _, e in results],
-                    }
-                )
+                limits = [None if pd.isna(s) else float(s) for s in batch["time_limit"]]
+                results = list(pool.map(one, batch["request"], limits))
+                told = pd.DataFrame(results, columns=["response", "error", "outcome"], index=batch.index, dtype=object)
+                yield pd.concat([batch[["question_id", "front_end", "request"]], told], axis=1)
 
-    return requests.select("question_id", "front_end", "request").mapInPandas(call, COMPLETION_SCHEMA)
+    limit = F.lit(None) if time_limit is None else time_limit
+    return requests.select("question_id", "front_end", "request", limit.cast("double").alias("time_limit")).mapInPandas(call_all, COMPLETION_SCHEMA)
 
 
 # --- reply parsing and screening ---------------------------------------------
@@ -276,24 +292,27 @@ def statement_id(sql: str) -> str:
     return hashlib.sha256(sql.encode("utf-8")).hexdigest()[:16]
 
 
-def accepted_statements(screened: DataFrame) -> list[str]:
-    """Distinct accepted statement texts.
-
-    Each statement is its own Spark query, so the texts are needed on the
-    driver; repeats collapse first, so this is the number of distinct
-    statements, not of replies.
-    """
-    rows = screened.where(F.col("status") == "accepted").select("sql").distinct().collect()
-    return sorted(r["sql"] for r in rows)
+def result_names(columns: list[str]) -> list[str]:
+    """Names for result columns by position: a repeated name gets a number."""
+    names: list[str] = []
+    for column in columns:
+        name, n = column, 1
+        while name in names:
+            n += 1
+            name = f"{column}_{n}"
+        names.append(name)
+    return names
 
 
 def run_statement(spark: SparkSession, sql: str) -> DataFrame:
-    """Run an accepted statement; each result row as JSON text."""
+    """Run an accepted statement; its columns are named by ``result_names``."""
     result = spark.sql(_as_subquery(sql))
-    return result.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns]), {"ignoreNullFields": "false"}).alias("row_json"))
+    return result.toDF(*result_names(result.columns))
 
 
-STATEMENT_SCHEMA = "statement_id string, sql string, verdict string, reason string, relations array<string>"
+def as_json(result: DataFrame) -> DataFrame:
+    """Each result row as JSON text, NULLs included."""
+    return result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json"))
 
 
 class RefusedStatement(ValueError):

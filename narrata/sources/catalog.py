@@ -62,7 +62,7 @@ class NewVersions:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write the new version of ``name`` and return it, as tables written later may build on it."""
         self._paths[name] = f"{table_folder(self.spark, name)}-versions/{self.run}"
-        self.rows[name] = _write(df, self._paths[name], self.fmt)
+        self.rows[name] = write_counted(df, self._paths[name], self.fmt)
         self._schemas[name] = schema_ddl(df)
         return self.spark.read.format(self.fmt).schema(df.schema).load(self._paths[name])
 
@@ -117,7 +117,7 @@ def table_files(spark: SparkSession, name: str) -> TableFiles | None:
     return TableFiles(said["Location"], schema_ddl(spark.table(name)), said["Provider"].lower(), partition[0] if partition else None)
 
 
-def _write(df: DataFrame, path: str, fmt: str) -> int:
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Write ``df`` to the new folder ``path`` and return the rows written.
 
     The count is an observed metric of the write itself, so no second scan.
