@@ -99,9 +99,9 @@ words,links,before_words,before_links,after_words,after_links,surrounding,articl
 8,0,1,100,70,0,1,0,0,0
 20,0,2,0,90,0,1,0,0,0
 35,0,35,0,0,0,1,1,0,0
-3,100,3,100,3,100,0,1,0,0
-4,100,4,100,30,0,0,1,0,0
-5,100,50,0,5,100,0,1,0,0
+3,100,3,100,3,100,0,1,0,1
+4,100,4,100,30,0,0,1,0,1
+5,100,50,0,5,100,0,1,0,1
 60,2,8,0,45,0,0,0,0,1
 50,0,2,0,2,0,0,0,0,1
 30,0,1,0,60,0,0,0,0,1
@@ -115,6 +115,10 @@ words,links,before_words,before_links,after_words,after_links,surrounding,articl
 6,0,45,0,40,0,0,0,1,1
 12,0,45,0,50,0,0,0,0,1
 5,0,40,0,38,0,0,0,0,1
+50,0,60,0,3,100,0,0,0,1
+18,0,17,0,2,100,0,0,0,1
+35,8,2,100,4,100,0,0,0,1
+70,3,2,100,0,0,0,0,0,1
 4,0,2,100,3,100,0,0,0,0
 2,100,3,100,2,100,0,0,0,0
 3,100,2,100,50,0,0,0,0,0

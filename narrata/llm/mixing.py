@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from narrata.llm.storage import SPACES, WORD, numbered, written
+from narrata.llm.storage import SPACES, WORD, written
 
 #: Parts into which the documents of one source are dealt, in sampling order.
 PARTS = 4096
@@ -104,12 +104,13 @@ def mixed_documents(docs: DataFrame, weight: Column, **options) -> DataFrame:
     A document taken in part keeps its leading words; one not taken goes.
     Repeated rows and rows without a doc_id are documents of their own.
     """
-    rows = numbered(docs, "_row")
-    shares = _shares(rows, F.col("_row"), weight, **options)
-    taken = written(shares.where("taken > 0").select(F.col("row").alias("_row"), F.struct("size", "taken").alias("_mix")))
-    times = F.ceil(F.col("_mix.taken") / F.col("_mix.size"))
-    copies = rows.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(0), times - 1)))
-    words = F.col("_mix.taken") - F.col("_copy") * F.col("_mix.size")
-    found = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    # The whole row in one column, as others may have any name.
+    rows = written(docs.select(F.struct("*").alias("doc"), weight.alias("weight"), F.monotonically_increasing_id().alias("row")))
+    shares = _shares(rows.select("doc.doc_id", "doc.source", "doc.text", "weight", "row"), F.col("row"), F.col("weight"), **options)
+    taken = written(shares.where("taken > 0").select("row", "size", "taken"))
+    copies = rows.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)))
+    words = F.col("taken") - F.col("copy") * F.col("size")
+    found = F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.array_join(F.slice(found, 1, F.greatest(words, F.lit(1)).cast("int")), "")
-    return copies.withColumn("text", F.when(words >= F.col("_mix.size"), F.col("text")).otherwise(cut)).select(docs.columns)
+    text = F.when(words >= F.col("size"), F.col("doc.text")).otherwise(cut)
+    return copies.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

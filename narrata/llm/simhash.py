@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from narrata.llm.components import connected_components
-from narrata.llm.storage import numbered, written
+from narrata.llm.storage import written
 
 SEED = 42
 _SHIFTS = np.arange(8, dtype=np.uint64)
@@ -131,8 +131,9 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     Repeated rows and rows without a doc_id are near-duplicates like any
     others; a row with a doc_id is kept rather than one without.
     """
-    rows = numbered(docs, "_row")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle_words, max_bits)
-    extra = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
-    return rows.join(written(extra), "_row", "left_anti").select(docs.columns)
+    # The whole row in one column, as others may have any name.
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    groups = near_duplicates(rows.select(place.alias("doc_id"), "doc.text"), shingle_words, max_bits)
+    extra = groups.where("doc_id.row <> component_id.row").select("doc_id.row")
+    return rows.join(written(extra), "row", "left_anti").select("doc.*")

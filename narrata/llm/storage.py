@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from narrata.session import checkpoint_dir
 
@@ -23,8 +22,3 @@ def written(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a written table with a number for each row in the column ``name``."""
-    return written(df.withColumn(name, F.monotonically_increasing_id()))

@@ -190,15 +190,18 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     personal data as they are; repeated rows are treated alike, with or
     without a ``doc_id``; other columns may have any name.
     """
-    entities = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
+    # The whole row in one column, as others may have any name.
+    rows = docs.select(F.struct("*").alias("doc"))
+    text = F.col("doc.text")
+    entities = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     # Tells texts apart without a doc_id too.
-    document = F.xxhash64("doc_id", "text")
-    spotted = written(docs.select(document.alias("_doc"), F.explode(F.array_distinct(entities)).alias("entity")).withColumn("same", same_entity(F.col("entity"))))
+    rows = rows.withColumn("document", F.xxhash64("doc.doc_id", text))
+    spotted = written(rows.select("document", F.explode(F.array_distinct(entities)).alias("entity")).withColumn("same", same_entity(F.col("entity"))))
     retries = written(_retries(written(spotted.groupBy("same").agg(F.min("entity").alias("entity"))), key))
     # Few documents, as first stand-ins seldom meet: mostly a broadcast table.
     known = written(
-        spotted.join(retries, "same").groupBy("_doc").agg(
-            F.map_from_entries(F.collect_set(F.struct("same", "attempt"))).alias("_attempts")
+        spotted.join(retries, "same").groupBy("document").agg(
+            F.map_from_entries(F.collect_set(F.struct("same", "attempt"))).alias("attempts")
         )
     )
 
@@ -207,10 +210,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             return surrogate(entity, key, F.coalesce(F.try_element_at(attempts, same_entity(entity)), F.lit(0)))
 
         def joined(found: Column) -> Column:
-            around = F.split("text", PERSONAL, -1)
+            around = F.split(text, PERSONAL, -1)
             return F.array_join(F.transform(around, lambda part, i: F.concat(part, F.coalesce(F.get(found, i), F.lit("")))), "")
 
         return _bound(F.transform(entities, stand_in), joined)
 
-    text = F.when(F.col("text").rlike(PERSONAL), _bound(F.col("_attempts"), rewritten)).otherwise(F.col("text"))
-    return docs.join(known, document == known._doc, "left").withColumn("text", text).select(docs.columns)
+    new = F.when(text.rlike(PERSONAL), _bound(F.col("attempts"), rewritten)).otherwise(text)
+    return rows.join(known, "document", "left").select(*(new.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from narrata.llm.storage import written
 LEAF_ROWS = 64
 #: Vectors of one tree, and so the most that a task holds at once.
 SHARD_ROWS = 16_384
-#: Queries sent to all shards at once.
+#: Queries that a shard answers at once.
 QUERY_BLOCK = 4_096
 #: Vectors scored beforehand, so that every shard starts with a lower bound.
 PILOT_ROWS = 1_024
@@ -102,62 +104,76 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the ``k`` best rows for every query row.
+    """``query_id, rank, vec_id, score``: the ``k`` best rows for every query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; queries are its rows where
     ``is_query`` holds, candidates all rows but the query's own. The score is
     the inner product of the components as whole numbers, floor(scale * x);
     ties go to the smaller vec_id. Rows without a vec_id, with a null vector or
     one with null or non-finite components take no part, nor do vectors of
-    another length than the query's. Repeated rows count each; other columns
-    are ignored; an empty table gives an empty result.
+    another length than the query's. Repeated candidates count each; a vec_id
+    asks once however often it occurs, with the smallest of its vectors. Other
+    columns are ignored; an empty table gives an empty result.
+
+    Every shard builds its tree once and reads the queries from storage, block
+    by block. Each query comes with a score that some ``k`` rows are known to
+    reach, which rises as a task goes through its shards.
     """
     spark = vectors.sparkSession
     rows = written(
         vectors.select("vec_id", integer_components(F.col("embedding"), scale).alias("v"), is_query.alias("is_query"))
         .where("vec_id is not null and v is not null")
     )
-    total, asked = rows.agg(F.count(F.lit(1)), F.count_if("is_query")).first()
-    pilot = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PILOT_ROWS).collect()
+    total = rows.count()
+    pilot = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PILOT_ROWS).select("vec_id", "v").toPandas()
+    asked = rows.where("is_query").groupBy("vec_id").agg(F.min("v").alias("v"))
+    queries = written(asked.mapInPandas(lambda q: _with_floor(q, pilot, k), "vec_id long, v array<double>, floor double"))
     shards = max(spark.sparkContext.defaultParallelism, total // SHARD_ROWS + 1)
-    blocks = max(1, -(-asked // QUERY_BLOCK))
     spread = rows.select("vec_id", "v").repartition(min(shards, max(1, total // 512)), "vec_id")
-    found = []
-    for block in range(blocks):
-        queries = rows.where("is_query").where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).select("vec_id", "v").collect()
-        found.append(_search_block(spread, queries, pilot, k))
-    best = found[0]
-    for more in found[1:]:
-        best = best.union(more)
+    files = queries.inputFiles()
+    best = spread.mapInPandas(lambda batches: _search(batches, files, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _search_block(rows: DataFrame, queries: list, pilot: list, k: int) -> DataFrame:
-    by_length = {}
-    for n in {len(r.v) for r in queries}:
-        own = [r for r in queries if len(r.v) == n]
-        ids, x = np.array([r.vec_id for r in own]), np.array([r.v for r in own], float).reshape(len(own), n)
-        near = [r for r in pilot if len(r.v) == n]
-        floor = np.full(len(own), NO_SCORE)
-        if len(near) > k:
-            s = x @ np.array([r.v for r in near], float).reshape(len(near), n).T
-            s[ids[:, None] == np.array([r.vec_id for r in near])] = NO_SCORE
-            floor = np.sort(s, axis=1)[:, -k]
-        by_length[n] = ids, x, floor
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for shard in _shards(batches):
-            lengths = shard.v.map(len).to_numpy()
-            for n, (ids, x, floor) in by_length.items():
-                own = shard[lengths == n]
-                if not len(own):
+def _by_length(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """The rows of each vector length, and their vectors as a matrix."""
+    for n, same in rows.groupby(rows.v.map(len)):
+        yield same, np.array(same.v.to_list(), float).reshape(len(same), n)
+
+
+def _with_floor(queries: Iterator[pd.DataFrame], pilot: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """Queries with the ``k``-th best score among the pilot rows, a lower bound of that among all."""
+    near = {x.shape[1]: (own.vec_id.to_numpy(), x) for own, x in _by_length(pilot)}
+    for batch in queries:
+        for own, x in _by_length(batch):
+            floor = np.full(len(own), NO_SCORE)
+            ids, rows = near.get(x.shape[1], (np.array([]), None))
+            if len(ids) > k:
+                scores = np.where(own.vec_id.to_numpy()[:, None] == ids, NO_SCORE, x @ rows.T)
+                floor = np.sort(scores, axis=1)[:, -k]
+            yield own.assign(floor=floor)
+
+
+def _query_blocks(files: list[str]) -> Iterator[pd.DataFrame]:
+    for path in files:
+        store, name = fs.FileSystem.from_uri(path)
+        with store.open_input_file(name) as file:
+            for batch in pq.ParquetFile(file).iter_batches(QUERY_BLOCK):
+                yield batch.to_pandas()
+
+
+def _search(batches: Iterator[pd.DataFrame], files: list[str], k: int) -> Iterator[pd.DataFrame]:
+    floors: dict[tuple[int, int], np.ndarray] = {}  # by block and length: what earlier shards of this task have raised
+    for shard in _shards(batches):
+        trees = {x.shape[1]: BallTree(own.vec_id.to_numpy(), x) for own, x in _by_length(shard)}
+        for block, queries in enumerate(_query_blocks(files)):
+            for own, x in _by_length(queries):
+                n = x.shape[1]
+                if n not in trees:
                     continue
-                tree = BallTree(own.vec_id.to_numpy(), np.array(own.v.to_list(), float).reshape(len(own), n))
-                scores, found = tree.search(ids, x, k, floor)
-                q, at = np.nonzero(scores > NO_SCORE)
-                floor = np.maximum(floor, scores[:, -1])  # later shards of this task start from it
-                by_length[n] = ids, x, floor
+                ids, floor = own.vec_id.to_numpy(), floors.get((block, n), own.floor.to_numpy())
+                scores, found = trees[n].search(ids, x, k, floor)
+                floors[block, n] = np.maximum(floor, scores[:, -1])
+                q, at = np.nonzero((scores > NO_SCORE) & (scores >= floor[:, None]))
                 yield pd.DataFrame({"query_id": ids[q], "vec_id": found[q, at], "score": scores[q, at].astype("int64")})
-
-    return rows.mapInPandas(search, "query_id long, vec_id long, score long")

@@ -74,6 +74,35 @@ def test_repeated_and_unnamed_rows_are_mixed_each(spark):
     assert sorted(map(str, map(tuple, once.collect()))) == sorted(map(str, rows))
 
 
+def test_documents_come_in_the_order_of_their_keys(spark):
+    rows = [(i, "w " * (1 + i % 7), "a" if i % 3 else None) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weight = F.when(F.col("doc_id") % 2 == 0, 0.9).otherwise(0.2)
+    u = (F.pmod(F.xxhash64(F.lit(0), "doc_id"), F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
+    order = sorted(docs.select((-F.log(u) / weight).alias("key"), "doc_id", "source").collect())
+    got = {r.doc_id: r for r in mixing.mix(docs, weight).collect()}
+    for source in ("a", None):
+        own = [got[r.doc_id] for r in order if r.source == source]
+        epochs, rest = divmod(int(own[0].target), own[0].source_size)
+        for r in own:
+            assert r.taken == epochs * r["size"] + min(r["size"], rest)
+            rest -= min(r["size"], rest)
+
+
+def test_columns_of_any_name_pass_every_stage(spark):
+    from narrata.llm.simhash import keep_one_of_each
+    from narrata.llm.surrogates import replace_personal_data
+
+    extra = ["_row", "_mix", "_copy", "_doc", "_attempts", "row", "doc", "size", "taken", "copy", "weight", "entity", "same", "attempt"]
+    rows = [(i, f"call +44 20 7946 {1000 + i} or write to x{i}@mail.example about {i} {i * i}", "a", *[f"{c} {i}" for c in extra]) for i in range(5)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *extra])
+    stages = [keep_one_of_each, lambda d: replace_personal_data(d, "key"), lambda d: mixing.mixed_documents(d, F.lit(1.0), weights=(1,), total_share=1.0)]
+    for stage in stages:
+        out = stage(docs)
+        assert out.columns == docs.columns
+        assert sorted(map(tuple, out.drop("text").collect())) == sorted(map(tuple, docs.drop("text").collect()))
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return read_ranks(vocabulary_path())

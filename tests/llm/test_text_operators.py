@@ -128,6 +128,23 @@ def test_articles_survive_ordinary_markup():
     assert html.main_text(titled, tree) == f"The title of it\n\n{text}"
 
 
+def test_links_within_an_article_stay():
+    text = "A paragraph with a good number of words, long enough to be read and kept by all."
+    sources = "".join(f'<li><a href="/{i}">Source number {i}</a></li>' for i in range(4))
+    last = 'See <a href="/more">the whole report</a>.'
+    menu = '<nav><a href="/">Home</a> <a href="/a">All</a></nav><ul class="share-links"><li><a href="/s">Share</a></ul>'
+    page = f"{menu}<article><h1>Title</h1><p>{text}</p><ul>{sources}</ul>{menu}<p>{last}</p></article>{menu}"
+    wanted = ["Title", text, *(f"Source number {i}" for i in range(4)), "See the whole report."]
+    assert html.main_text(page, html.train()) == "\n\n".join(wanted)
+
+
+def test_pages_without_an_article_element():
+    text = "A paragraph with a good number of words, long enough to be read and kept by all."
+    links = "".join(f'<div><a href="/{i}">Page {i}</a></div>' for i in range(5))
+    page = f"<body><div>{links}</div><h1>The title of it</h1><div>{text}</div><div>{text}</div><div>{links}</div></body>"
+    assert html.main_text(page, html.train()) == f"The title of it\n\n{text}\n\n{text}"
+
+
 # Addresses, numbers, keys and names in these texts are made up.
 PRIVATE = {
     1: "Write to ann.lee7@corp.example or ANN.LEE7@corp.example, call +1 (304) 555-3522.",

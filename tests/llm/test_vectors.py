@@ -41,3 +41,18 @@ def test_unusable_vectors_take_no_part(spark):
 
 def test_empty_table(spark):
     assert search(spark, []) == {}
+
+
+def test_repeated_rows(spark):
+    """A repeated query gets its ranks once; repeated candidates count each."""
+    rows = [(0, [1.0]), (0, [1.0]), (0, [0.5]), (1, [4.0]), (2, [3.0]), (2, [3.0]), (3, [2.0]), (4, [1.0])]
+    # Query 0 asks with 0.5, the smallest of its vectors.
+    assert search(spark, rows) == {0: [(1, 32 * 256), (2, 32 * 192), (2, 32 * 192), (3, 32 * 128)]}
+
+
+def test_many_blocks_of_queries_and_shards(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 30)
+    rng = random.Random(4)
+    rows = [(i, [rng.choice([-1.5, 0.0, 0.5, 2.0]) for _ in range(rng.choice([2, 3]))]) for i in range(400)]
+    assert search(spark, rows) == brute_force(rows, 4, 64, lambda i: i % 5 == 0)
