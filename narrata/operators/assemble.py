@@ -21,9 +21,9 @@ file -- possibly a third of the corpus -- into one task, so the work is split:
    key inside its file; ``order_key`` is the record's zero-based position in
    ``(file_path, sort key, index)`` order: a bucketed prefix sum of group sizes
    inside each file, plus the records of the files before it, with files
-   ranked by a distributed sort of their paths. The block table is checkpointed and keeps its hash
-   partitioning, so the join that attaches offsets shuffles only the small
-   offset table.
+   ranked by a distributed sort of their paths. The block table is stored by
+   column: steps that count, find cuts or number groups read only its small
+   columns, and each text column is read once.
 
 The output never depends on line wrapping, block size or partitioning.
 """
@@ -42,7 +42,7 @@ from narrata.functions.text import (
 )
 from narrata.grammar import RECORD_TERMINATOR
 from narrata.operators.scan import exclusive_scan, levels_needed, ordered_index
-from narrata.session import reliable_checkpoint
+from narrata.session import reliable_checkpoint, stored_columns
 
 # Sort key of the seam after a file's last cut block (beyond any block id).
 _LAST_SEAM = 1 << 61
@@ -79,7 +79,7 @@ def line_blocks(lines: DataFrame, block_lines: int, terminator: str) -> DataFram
     pieces = split_at_terminator(normalize_whitespace(text), terminator)
     blocks = grouped.select("file_path", "block", pieces.alias("pieces"))
     n = F.size("pieces")
-    return blocks.select(
+    cut = blocks.select(
         "file_path",
         "block",
         (n > 1).alias("has_cut"),
@@ -87,6 +87,7 @@ def line_blocks(lines: DataFrame, block_lines: int, terminator: str) -> DataFram
         F.element_at("pieces", -1).alias("carry"),
         non_empty_trimmed(F.filter("pieces", lambda x, i: (i > 0) & (i < n - 1))).alias("interior"),
     )
+    return cut.withColumn("n_interior", F.size("interior"))
 
 
 def record_offsets(sizes: DataFrame, n_blocks: int, fanout: int, broadcast_files_below: int) -> DataFrame:
@@ -140,10 +141,10 @@ def assemble_records(
     removed. ``order_key`` is the zero-based position of the record when all are
     ordered by ``file_path`` and then position in file.
     """
-    blocks = reliable_checkpoint(line_blocks(lines, block_lines, terminator))
-    # Counting the checkpointed blocks is a cheap scan; it bounds the scans
-    # below (a file has at most all blocks), so they use only as many bucket
-    # levels as the data needs.
+    blocks = stored_columns(line_blocks(lines, block_lines, terminator))
+    # Counting the stored blocks reads no column; it bounds the scans below
+    # (a file has at most all blocks), so they use only as many bucket levels
+    # as the data needs.
     n_blocks = blocks.count()
     per_file_depth = levels_needed(n_blocks, fanout)
 
@@ -177,10 +178,10 @@ def assemble_records(
     seams = reliable_checkpoint(seams)
 
     interiors = blocks.select(
-        "file_path", "block", (F.col("block") * 2 + 1).alias("sort_key"), "interior"
+        "file_path", "block", (F.col("block") * 2 + 1).alias("sort_key"), "interior", "n_interior"
     )
 
-    sizes = interiors.select("file_path", "sort_key", F.size("interior").alias("n")).unionByName(
+    sizes = interiors.select("file_path", "sort_key", F.col("n_interior").alias("n")).unionByName(
         seams.select("file_path", "sort_key", F.size("records").alias("n"))
     ).where("n > 0")
     offsets = record_offsets(sizes, n_blocks, fanout, broadcast_files_below)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -57,3 +58,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def stored_columns(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in a new folder under the checkpoint folder.
+
+    For wide intermediate results of which most steps need a few small columns:
+    each step then reads only its own.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/columns-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

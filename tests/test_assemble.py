@@ -104,3 +104,11 @@ def test_keyed_join_of_file_offsets_gives_same_keys(spark):
     df = spark.createDataFrame(rows, "file_path string, line_seq bigint, value string")
     got = assemble_records(df, block_lines=2, fanout=2, broadcast_files_below=0).orderBy("order_key").collect()
     assert [tuple(r) for r in got] == brute_force(rows)
+
+
+def test_every_text_column_is_read_once_after_it_is_stored(spark):
+    lines = spark.createDataFrame([("a", i, v) for i, v in enumerate(wrapped(" ".join([R1, R2] * 30), 50))], "file_path string, line_seq bigint, value string")
+    plan = assemble_records(lines, block_lines=5)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert sum(bool(re.search(r"\binterior#", s)) for s in scans) == 1, scans
+    assert not any("carry#" in s or "head#" in s for s in scans), scans  # read when the seams were stored
