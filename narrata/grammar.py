@@ -77,6 +77,7 @@ GOLD_DB = "orders_gold"
 
 BRONZE_TABLE = f"{BRONZE_DB}.car_orders_raw"
 SILVER_TABLE = f"{SILVER_DB}.car_orders_clean"
+REDELIVERED_TABLE = f"{SILVER_DB}.redelivered_files"
 REJECTED_TABLE = f"{SILVER_DB}.car_orders_rejected"
 DIM_DATE_TABLE = f"{SILVER_DB}.dim_date"
 DIM_LOCATION_TABLE = f"{SILVER_DB}.dim_location"

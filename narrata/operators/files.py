@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from narrata.session import reliable_checkpoint
+
 from narrata.operators.clean import is_valid
 
 
@@ -81,3 +83,31 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
             "same_content"
         ),
     )
+
+
+def redeliveries(lines: DataFrame) -> DataFrame:
+    """``file_path, file_name, original_path`` of every file that was landed again unchanged.
+
+    Files are copies if they have the same name and the same lines at the same
+    places. The original is the one modified first, the smaller path of equals;
+    repeated rows of a line don't matter. Files are grouped by a digest of
+    their lines that doesn't depend on order, which takes no sort and no text
+    through a shuffle; then the copies' lines are compared with the original's.
+    """
+    hashes = [F.xxhash64(F.lit(seed), "line_seq", "value") for seed in (1, 2)]
+    once = lines.groupBy("file_path", "file_name", "line_seq").agg(F.min("file_mtime").alias("mtime"), *(F.min(h).alias(f"h{i}") for i, h in enumerate(hashes)))
+    digests = once.groupBy("file_path", "file_name").agg(
+        F.min("mtime").alias("mtime"), F.count(F.lit(1)).alias("n"), F.bit_xor("h0").alias("h0"), F.bit_xor("h1").alias("h1")
+    )
+    same = ["file_name", "n", "h0", "h1"]
+    first = F.min(F.struct("mtime", F.col("file_path").cast("binary").alias("place"), "file_path"))
+    originals = digests.groupBy(*same).agg(first["file_path"].alias("original_path"), F.count(F.lit(1)).alias("files")).where("files > 1")
+    copies = digests.join(originals, same).where("file_path <> original_path").select("file_path", "file_name", "original_path", "n")
+    copies = reliable_checkpoint(copies)
+
+    text = lines.select("file_path", "line_seq", "value").distinct()
+    copied = text.join(copies.select("file_path", "original_path"), "file_path")
+    original = text.join(copies.select(F.col("original_path").alias("file_path")).distinct(), "file_path", "left_semi")
+    equal = copied.alias("c").join(original.alias("o"), F.expr("c.original_path = o.file_path and c.line_seq = o.line_seq and c.value = o.value"))
+    confirmed = equal.groupBy("c.file_path").agg(F.count(F.lit(1)).alias("n"))
+    return copies.join(confirmed, ["file_path", "n"], "left_semi").drop("n")

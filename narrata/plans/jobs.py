@@ -271,6 +271,12 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_all(spark, narrative_lines(spark, folder))
 
 
+def refresh_without_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild silver and gold without files that were landed again unchanged; return silver."""
+    refresh.refresh_without_redeliveries(spark, narrative_lines(spark, folder))
+    return spark.table(g.SILVER_TABLE)
+
+
 def text_folder_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all tables from the order narratives in the text files of ``folder``; return silver."""
     refresh.refresh_from_text(spark, folder)

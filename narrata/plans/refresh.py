@@ -15,6 +15,7 @@ from narrata import grammar as g
 from narrata.operators import metrics, star
 from narrata.operators.bronze import bronze_lines, lines_of_bronze
 from narrata.operators.clean import clean_orders, rejected_orders
+from narrata.operators.files import redeliveries
 from narrata.plans.silver import build_silver
 from narrata.sources.catalog import NewVersions, create_layers, overwrite_table, overwrite_tables
 from narrata.sources.inputs import FILE_LINEAGE, read_text_lines
@@ -47,6 +48,22 @@ def refresh_silver(spark: SparkSession, bronze: DataFrame, fmt: str = "parquet")
         extracted.unpersist()
 
 
+def refresh_without_redeliveries(spark: SparkSession, lines: DataFrame, fmt: str = "parquet") -> dict[str, int]:
+    """Replace the silver and gold tables, leaving out files that were landed again unchanged.
+
+    Those files are listed in ``REDELIVERED_TABLE``. The orders that stay have
+    the keys that they have in a refresh with all files.
+    """
+    create_layers(spark)
+    with NewVersions(spark, fmt) as new:
+        copies = new.write(g.REDELIVERED_TABLE, redeliveries(lines))
+        kept = build_silver(lines).extracted.join(copies, "file_path", "left_anti")
+        silver = new.write(g.SILVER_TABLE, clean_orders(kept, F.current_timestamp()))
+        for name, df in gold_tables(silver).items():
+            new.write(name, df)
+    return new.rows
+
+
 def star_tables(silver: DataFrame) -> dict[str, DataFrame]:
     """The four dimensions and the fact, all from the same silver input."""
     location = star.dim_location(silver)
