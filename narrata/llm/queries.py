@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,8 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 
 def surrogate_key() -> str:
-    """The secret that stand-ins depend on: SURROGATE_KEY, or a fixed one for trials."""
-    return os.environ.get("SURROGATE_KEY", "trial key")
+    """The secret that stand-ins depend on: SURROGATE_KEY, or a new one, so that they can't be guessed."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,12 @@ from narrata.llm.storage import written
 
 #: First names by gender and script, known as personal names wherever a capitalised word follows.
 FIRST_NAMES = {
-    "female latin": "Alice Anna Barbara Clara Elena Emily Emma Helen Jane Julia Karen Laura Linda Lucy Maria Mary Olivia Petra Sarah Sofia Susan".split(),
-    "male latin": "Adam Carlos Daniel David Edward Frank George Henry Jack James John Klaus Lucas Michael Paul Peter Robert Stefan Thomas William".split(),
+    "female latin": "Aisha Alice Amara Amina Anna Barbara Camille Chiara Clara Elena Elizabeth Emily Emma Fatima Hannah Helen Ingrid Isabella "
+    "Jane Jennifer Jessica Julia Karen Katarzyna Laila Laura Linda Lucy Maria Mary Mei Nadia Ngozi Nina Olivia Patricia Petra Priya Sakura "
+    "Sarah Sofia Susan Victoria Yasmin Yuki Zainab".split(),
+    "male latin": "Adam Ahmed Alexander Amit Andrew Antonio Arjun Carlos Chinedu Christopher Daniel David Diego Edward Frank George Giovanni "
+    "Hans Hassan Henry Hiroshi Ibrahim Jack James John Joseph Klaus Kwame Lucas Luis Matthew Michael Mohammed Olaf Omar Paul Pedro Peter "
+    "Piotr Rahul Richard Robert Stefan Thomas Wei William Yusuf".split(),
     "female cyrillic": "Анна Вера Елена Ирина Мария Наталья Ольга Светлана".split(),
     "male cyrillic": "Алексей Борис Владимир Дмитрий Иван Михаил Николай Сергей".split(),
     "female greek": "Αθηνά Γεωργία Ελένη Ειρήνη Κατερίνα Μαρία Σοφία".split(),
@@ -20,7 +24,10 @@ FIRST_NAMES = {
 }
 #: Titles that announce a name, with the gender they tell.
 TITLES = {"female": "Mrs Ms Miss Frau Madame Mme Señora Sra".split(), "male": "Mr Herr Monsieur Señor Sr".split(), "any": "Dr Prof".split()}
-#: Syllables of surname stand-ins, by script.
+#: What else tells that two capitalised words are a name: words right before them, or right after.
+BEFORE_NAMES = ["name is", "Name:", "named", "[Dd]ear", "[Cc]ontact", "[Ss]igned", "[Ss]igned by", "[Ww]ritten by", "[Rr]egards,", "Sincerely,", "I am", "I'm", "From:", "Attn:", "Author:", "[Aa]sk for"]
+AFTER_NAMES = "said says wrote writes asked told replied added lives phoned emailed signed".split()
+#: Syllables of name stand-ins, by script.
 SYLLABLES = {
     "latin": "bar bel cor dan del fer gar hal kel lan mar mil nor pel ran ros sel tal tor ven ver wal wen zan".split(),
     "cyrillic": "бар вел гор дан ден кор лан мар мил нор пел ран рос сел тал тор".split(),
@@ -33,18 +40,25 @@ SAME_LENGTH = 6
 _TITLED = "|".join(t for titles in TITLES.values() for t in titles)
 _KNOWN = "|".join(n for names in FIRST_NAMES.values() for n in names)
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_CUED = "|".join(rf"(?<={before}\s)" for before in BEFORE_NAMES)
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_GROUP = "[0-9a-fA-F]{1,4}"
 
 #: What counts as personal data, in order of precedence.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)*\.\p{L}{2,}+",
     "secret": r"(?i:(?<![a-z])(?=[apst])(?:access_?key|api_?key|passwd|password|secret|token)(?: ?[=:] ?)[\"']?)[\w/+.-]{8,}+[\"']?|(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "ip": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)",
+    # Four numbers after such a word are a version or a place in a text.
+    "ip": rf"(?<![\w.])(?<!(?i:version|release|build|revision|section|chapter) ){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.\d)"
+    rf"|(?<![\w:])(?:(?:{_GROUP}:){{7}}{_GROUP}|(?:{_GROUP}:){{1,6}}(?::{_GROUP}){{1,6}})(?![\w:])",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
-    r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])",
-    "name": rf"(?<!\w)(?=\p{{Lu}})(?:(?:{_TITLED})\.? {_NAME}(?: {_NAME})?|(?:{_KNOWN}) {_NAME})",
+    r"|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])"
+    r"|(?<![\w.-])(?:0\d{2,4}|\(0\d{2,4}\)) \d{3,4} ?\d{3,4}(?![\w-])",
+    "name": rf"(?<!\w)(?=\p{{Lu}})(?:(?:{_TITLED})\.? {_NAME}(?: {_NAME})?|(?:{_KNOWN}) {_NAME}"
+    rf"|(?:{_CUED}){_NAME} {_NAME}|{_NAME} {_NAME}(?= (?:{'|'.join(AFTER_NAMES)})\b))",
 }
 #: Any of them. Its first two conditions hold wherever one can start, and spare most places the long list.
 PERSONAL = r"(?<![a-zA-Z])(?=[\w.%+(\p{Lu}-])(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
@@ -112,28 +126,26 @@ def _same_format(text: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), lambda c, i: char(c, i, c)), "")
 
 
-def _name(entity: Column, key: str, attempt: Column) -> Column:
-    """A name of the same gender and script; each part of it depends on that part alone."""
-    titled = F.regexp_extract(entity, rf"^(?:{_TITLED})\.? ", 0)
-    parts = F.split(F.substr(entity, F.length(titled) + 1), " ")
-    first = F.when(F.size(parts) > 1, F.get(parts, F.lit(0))).otherwise("")
-    last = F.element_at(parts, -1)
-    script = F.when(last.rlike(r"^\p{IsCyrillic}"), "cyrillic").when(last.rlike(r"^\p{IsGreek}"), "greek").otherwise("latin")
-    female = titled.rlike(f"^(?:{'|'.join(TITLES['female'])})") | first.isin(*(n for k, v in FIRST_NAMES.items() if k[:6] == "female" for n in v))
-    for_first, for_last = (F.sha2(F.concat(F.lit(key), F.lower(p), attempt.cast("string")), 512) for p in (first, last))
-    new_first, new_last = F.lit(""), F.lit("")
+def name_parts(name: Column) -> Column:
+    """First and last name without a title; each gets a stand-in of its own."""
+    return F.split(F.regexp_replace(name, rf"^(?:{_TITLED})\.? ", ""), " ")
+
+
+def _name_part(part: Column, digest: Column, attempt: Column) -> Column:
+    """A listed first name becomes another of its gender and script; all else is made of syllables of its script."""
+    script = F.when(part.rlike(r"^\p{IsCyrillic}"), "cyrillic").when(part.rlike(r"^\p{IsGreek}"), "greek").otherwise("latin")
+    new = F.lit("")
     for s, syllables in SYLLABLES.items():
-        chosen = F.when(female, _pick(for_first, 0, FIRST_NAMES[f"female {s}"])).otherwise(_pick(for_first, 0, FIRST_NAMES[f"male {s}"]))
-        new_first = F.when(script == s, chosen).otherwise(new_first)
         # A syllable more with each attempt.
-        chosen = F.transform(F.sequence(F.lit(1), 4 + F.least(attempt, F.lit(20))), lambda i: _pick(for_last, i, syllables))
-        joined = F.concat(F.array_join(chosen, ""), F.lit(ENDINGS[s]))
-        new_last = F.when(script == s, F.initcap(joined)).otherwise(new_last)
-    return F.concat(titled, F.when(first == "", F.lit("")).otherwise(F.concat(new_first, F.lit(" "))), new_last)
+        chosen = F.transform(F.sequence(F.lit(1), 4 + F.least(attempt, F.lit(20))), lambda i: _pick(digest, i, syllables))
+        new = F.when(script == s, F.initcap(F.concat(F.array_join(chosen, ""), F.lit(ENDINGS[s])))).otherwise(new)
+    for names in FIRST_NAMES.values():
+        new = F.when(part.isin(names) & (attempt <= SAME_LENGTH), _pick(digest, 0, names)).otherwise(new)
+    return new
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The stand-in for ``entity``; another ``attempt`` gives another one.
+    """The stand-in for ``entity``, of names for one part; another ``attempt`` gives another one.
 
     Mailboxes get a domain of their own, as short names have few stand-ins.
     Attempts after SAME_LENGTH give longer ones, so that some are always free.
@@ -151,9 +163,9 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
         stand_in = (
             F.when(kind == "email", F.concat(_same_format(user, digest), F.lit("@example."), domain, F.lit(".test")))
             .when(kind.isin("secret", "iban"), F.concat(lead, _same_format(F.substr(entity, F.length(lead) + 1), digest)))
-            .when(kind == "ip", F.when(attempt > SAME_LENGTH, groups).otherwise(octets))
+            .when(kind == "ip", F.when((attempt > SAME_LENGTH) | entity.contains(":"), groups).otherwise(octets))
             .when(kind == "phone", F.concat(country, _same_format(F.substr(entity, F.length(country) + 1), digest)))
-            .when(kind == "name", _name(entity, key, attempt))
+            .when(kind == "name", _name_part(entity, digest, attempt))
             .otherwise(_same_format(entity, digest))
         )
         return F.when(kind.isin("email", "ip", "name"), stand_in).otherwise(F.concat(stand_in, more))
@@ -182,13 +194,36 @@ def _retries(found: DataFrame, key: str) -> DataFrame:
         current = written(current.join(again, "same", "left").select("same", "entity", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")))
 
 
+def _parts(entities: Column) -> Column:
+    """What gets stand-ins of its own: names by part, all else as a whole."""
+    parts = F.transform(entities, lambda e: F.when(kind_of(e) == "name", name_parts(e)).otherwise(F.array(e)))
+    return F.array_distinct(F.flatten(parts))
+
+
+def _with_mentions(text: Column, entities: Column) -> Column:
+    """PERSONAL, and the parts of the names among ``entities`` wherever they stand alone.
+
+    Parts that the text also has in lower case are ordinary words too ("Will",
+    "Rose"), and are left alone.
+    """
+
+    def alone(part: Column) -> Column:
+        return (kind_of(part) == "name") & ~F.rlike(text, F.concat(F.lit(r"(?<!\w)"), F.lower(part), F.lit(r"(?!\w)")))
+
+    names = F.filter(_parts(F.filter(entities, lambda e: kind_of(e) == "name")), alone)
+    return _bound(names, lambda n: F.when(F.size(n) == 0, F.lit(PERSONAL)).otherwise(
+        F.concat(F.lit(PERSONAL + r"|(?<![\w-])(?:"), F.array_join(n, "|"), F.lit(r")(?![\w-])"))
+    ))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every piece of personal data in ``text`` replaced, other columns as they are.
 
     The same entity gets the same stand-in in all texts, different entities
-    different ones, as told by ``key``. Null texts stay null, texts without
-    personal data as they are; repeated rows are treated alike, with or
-    without a ``doc_id``; other columns may have any name.
+    different ones, as told by ``key``. Names go by their parts: after "Emma
+    Smith", a text's "Emma", "Smith" and "Ms Smith" are replaced alike. Null
+    texts stay null, texts without personal data as they are; repeated rows are
+    treated alike, with or without a ``doc_id``; other columns may have any name.
     """
     # The whole row in one column, as others may have any name.
     rows = docs.select(F.struct("*").alias("doc"))
@@ -196,7 +231,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     entities = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     # Tells texts apart without a doc_id too.
     rows = rows.withColumn("document", F.xxhash64("doc.doc_id", text))
-    spotted = written(rows.select("document", F.explode(F.array_distinct(entities)).alias("entity")).withColumn("same", same_entity(F.col("entity"))))
+    spotted = written(rows.select("document", F.explode(_parts(entities)).alias("entity")).withColumn("same", same_entity(F.col("entity"))))
     retries = written(_retries(written(spotted.groupBy("same").agg(F.min("entity").alias("entity"))), key))
     # Few documents, as first stand-ins seldom meet: mostly a broadcast table.
     known = written(
@@ -209,11 +244,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         def stand_in(entity: Column) -> Column:
             return surrogate(entity, key, F.coalesce(F.try_element_at(attempts, same_entity(entity)), F.lit(0)))
 
-        def joined(found: Column) -> Column:
-            around = F.split(text, PERSONAL, -1)
-            return F.array_join(F.transform(around, lambda part, i: F.concat(part, F.coalesce(F.get(found, i), F.lit("")))), "")
+        def whole(entity: Column) -> Column:
+            title = F.regexp_extract(entity, rf"^(?:{_TITLED})\.? ", 0)
+            name = F.concat(title, F.array_join(F.transform(name_parts(entity), stand_in), " "))
+            return F.when(kind_of(entity) == "name", name).otherwise(stand_in(entity))
+
+        def replaced(pattern: Column) -> Column:
+            def joined(found: Column) -> Column:
+                around = F.split(text, pattern, -1)
+                return F.array_join(F.transform(around, lambda part, i: F.concat(part, F.coalesce(F.get(found, i), F.lit("")))), "")
+
+            return _bound(F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), whole), joined)
 
-        return _bound(F.transform(entities, stand_in), joined)
+        return _bound(_bound(entities, lambda e: _with_mentions(text, e)), replaced)
 
     new = F.when(text.rlike(PERSONAL), _bound(F.col("attempts"), rewritten)).otherwise(text)
     return rows.join(known, "document", "left").select(*(new.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
