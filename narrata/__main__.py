@@ -15,13 +15,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from narrata.plans import jobs
+from narrata.plans import accuracy, jobs, live
 from narrata.streaming import jobs as stream_jobs
 
 
 def available() -> dict:
     found = {}
-    for module in (jobs, stream_jobs):
+    for module in (jobs, live, accuracy, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "folder"]:
