@@ -16,7 +16,7 @@ producer can be parsed by passing other specs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Text that closes every record; a record ends after it when whitespace follows.
 RECORD_TERMINATOR = "final release."
@@ -60,6 +60,15 @@ ORDER_FIELDS: tuple[FieldSpec, ...] = (
     FieldSpec("max_rating", r"out of (\d+)", "int"),
 )
 
+# Fields whose values are names, which producers may write in any script.
+NAME_FIELDS = ("city", "country", "vehicle_color", "vehicle_brand", "vehicle_model", "transport_mode")
+
+# The field patterns for names with letters of any script, in the same order.
+ANY_SCRIPT_FIELDS: tuple[FieldSpec, ...] = tuple(
+    replace(spec, pattern=spec.pattern.replace("A-Za-z", r"\p{L}")) if spec.name in NAME_FIELDS else spec
+    for spec in ORDER_FIELDS
+)
+
 # Mention flags: output column and the phrase it looks for.
 ORDER_FLAGS: tuple[tuple[str, str], ...] = (
     ("inventory_verified", INVENTORY_PHRASE),
@@ -86,3 +95,4 @@ DIM_TRANSPORT_TABLE = f"{SILVER_DB}.dim_transport"
 FACT_TABLE = f"{SILVER_DB}.fact_orders"
 KPI_TABLE = f"{GOLD_DB}.order_summary_kpis"
 BRAND_TABLE = f"{GOLD_DB}.brand_performance"
+STATEMENT_CACHE_TABLE = f"{GOLD_DB}.statement_cache"

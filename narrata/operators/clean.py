@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +27,12 @@ def reject_reason() -> Column:
     )
 
 
-def is_valid() -> Column:
-    """Both dates parsed and a non-empty city; nothing else is checked."""
-    return (
-        F.col("order_date").isNotNull()
-        & F.col("shipment_date").isNotNull()
-        & (F.col("city") != "")
-    )
+def is_valid(field: Callable[[str], Column] = F.col) -> Column:
+    """Both dates parsed and a non-empty city; nothing else is checked.
+
+    ``field`` gives the value of a field by its name.
+    """
+    return field("order_date").isNotNull() & field("shipment_date").isNotNull() & (field("city") != "")
 
 
 def clean_orders(extracted: DataFrame, load_time: Column | None = None) -> DataFrame:

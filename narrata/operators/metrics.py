@@ -399,3 +399,28 @@ def mode_delay_trend_by_quarter(fact: DataFrame, dates: DataFrame, transport: Da
     return per_q.join(prev, ["transport_mode", "q_index"], "left").select(
         "transport_mode", "year", "quarter", "orders", "avg_delay", "prev_avg_delay"
     )
+
+
+def orders_awaiting_dispatch(silver: DataFrame) -> DataFrame:
+    """Per day and transport mode, the orders placed by then that had not departed.
+
+    An order waits from its order date to the day before its shipment date.
+    Orders aren't repeated for each day: arrivals and departures are summed per
+    day and mode, running sums give the backlog after each of these days, and
+    it lasts until the next. Days without a waiting order have no row.
+    """
+    waiting = silver.where(F.col("shipment_date") > F.col("order_date"))
+    change = F.explode(F.array(
+        F.struct(F.col("order_date").alias("date"), F.lit(1).alias("by")),
+        F.struct(F.col("shipment_date").alias("date"), F.lit(-1).alias("by")),
+    ))
+    changes = waiting.select("transport_mode", change.alias("change")).groupBy("transport_mode", "change.date").agg(
+        F.sum("change.by").alias("by")
+    )
+    days = Window.partitionBy("transport_mode").orderBy("date")
+    backlog = changes.select(
+        "transport_mode", "date", F.sum("by").over(days).alias("waiting_orders"), F.lead("date").over(days).alias("until")
+    ).where(F.col("waiting_orders") > 0)
+    return backlog.select(
+        F.explode(F.sequence("date", F.date_sub("until", 1))).alias("date"), "transport_mode", "waiting_orders"
+    )

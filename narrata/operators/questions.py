@@ -228,10 +228,37 @@ def unanswered_questions(questions: DataFrame, replies: DataFrame, screened: Dat
     )
 
 
+def wording(question: Column) -> Column:
+    """The question in lower case, each run of Unicode white space one space, none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(question), f"{UNICODE_SPACE}+", " "))
+
+
+def statement_cache(questions: DataFrame, replies: DataFrame, screened: DataFrame) -> DataFrame:
+    """For each wording of a question, the accepted SQL that most replies gave.
+
+    Gives ``question_norm, sql, votes, accepted_replies, asks``. Equal votes go
+    to the statement with the latest reply, then to the smaller text. Every
+    distinct reply is one vote, also among several attempts for one question.
+    Votes are counted per wording and statement first, so a question that
+    everyone asks costs a row per statement, not one per reply.
+    """
+    asked = questions.select("question_id", wording(F.col("question")).alias("question_norm")).where(F.col("question_norm") != "")
+    accepted = screened.where(F.col("status") == "accepted").select("reply_id", "question_id", "sql")
+    times = distinct_replies(replies.select("reply_id", "requested_at"))
+    statements = accepted.join(times, "reply_id").join(asked, "question_id").groupBy("question_norm", "sql").agg(
+        F.count(F.lit(1)).alias("votes"), F.max("requested_at").alias("latest")
+    )
+    # The least of these is the statement with the most votes, then the latest.
+    place = F.struct((-F.col("votes")).alias("votes"), (-F.unix_micros("latest")).alias("latest"), "sql")
+    best = statements.groupBy("question_norm").agg(F.min(place).alias("best"), F.sum("votes").alias("accepted_replies"))
+    return best.join(asked.groupBy("question_norm").agg(F.count(F.lit(1)).alias("asks")), "question_norm").select(
+        "question_norm", "best.sql", (-F.col("best.votes")).alias("votes"), "accepted_replies", "asks"
+    )
+
+
 def question_frequency(questions: DataFrame) -> DataFrame:
     """Most asked questions after lower-casing and collapsing Unicode white space."""
-    norm = F.trim(F.regexp_replace(F.lower(F.col("question")), f"{UNICODE_SPACE}+", " "))
-    normalized = questions.select(norm.alias("question_norm"), "session_id", "asked_at").where(
+    normalized = questions.select(wording(F.col("question")).alias("question_norm"), "session_id", "asked_at").where(
         F.col("question_norm").isNotNull() & (F.col("question_norm") != "")
     )
     return normalized.groupBy("question_norm").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from narrata import grammar as g
 from narrata.operators import files, metrics, star
 from narrata.operators.bronze import bronze_lines
+from narrata.operators.extract import changed_values
 from narrata.operators import questions as q
 from narrata.plans import answers, refresh
 from narrata.plans.silver import SilverParts, build_silver
@@ -92,6 +93,11 @@ def field_miss_counts(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.field_miss_counts(_parts(spark, folder).extracted)
 
 
+def grammar_change_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Field values that would change if names could hold letters of any script."""
+    return changed_values(_parts(spark, folder).assembled, g.ANY_SCRIPT_FIELDS)
+
+
 # --- gold and analytics ------------------------------------------------------
 
 
@@ -368,6 +374,14 @@ def question_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return q.question_frequency(_questions(spark, folder))
 
 
+def statement_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the most frequent accepted SQL for each wording of a question."""
+    create_layers(spark)
+    cache = q.statement_cache(_questions(spark, folder), _replies(spark, folder), _screened(spark, folder))
+    overwrite_table(cache, g.STATEMENT_CACHE_TABLE)
+    return spark.table(g.STATEMENT_CACHE_TABLE)
+
+
 def run_screened_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh silver, then check and run every accepted logged statement on it."""
     silver_orders(spark, folder)
@@ -388,3 +402,8 @@ def mode_delay_trend_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Mean delay per transport mode and quarter via the star, with the previous quarter's."""
     fact = fact_orders(spark, folder)
     return metrics.mode_delay_trend_by_quarter(fact, spark.table(g.DIM_DATE_TABLE), spark.table(g.DIM_TRANSPORT_TABLE))
+
+
+def orders_awaiting_dispatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog of orders that had not departed, per day and transport mode."""
+    return metrics.orders_awaiting_dispatch(_silver(spark, folder))

@@ -528,3 +528,59 @@ FROM per_q a LEFT JOIN per_q b
   ON a.transport_mode = b.transport_mode AND b.year * 4 + b.quarter = a.year * 4 + a.quarter - 1
 """,
 )
+
+GRAMMAR_CHANGE_PREVIEW = _with(
+    EXTRACTED_FIELDS_CTE,
+    r"""
+, widened AS (
+    SELECT *,
+        regexp_extract(record, 'customer from ([\pL\s]+),', 1) AS new_city,
+        regexp_extract(record, 'customer from [\pL\s]+, ([\pL\s]+) placed', 1) AS new_country,
+        regexp_extract(record, 'order for a (\pL+)', 1) AS new_color,
+        regexp_extract(record, 'order for a \pL+ (\pL+)', 1) AS new_brand,
+        regexp_extract(record, 'order for a \pL+ \pL+ ([\pL0-9]+)', 1) AS new_model,
+        regexp_extract(record, 'dispatch via ([\pL\s]+)\.', 1) AS new_mode,
+        order_date IS NOT NULL AND shipment_date IS NOT NULL AS dated
+    FROM extracted
+),
+pairs AS (
+    SELECT order_key, 'city' AS field, city AS old_value, new_city AS new_value, city, new_city, dated FROM widened
+    UNION ALL SELECT order_key, 'country', country, new_country, city, new_city, dated FROM widened
+    UNION ALL SELECT order_key, 'vehicle_color', vehicle_color, new_color, city, new_city, dated FROM widened
+    UNION ALL SELECT order_key, 'vehicle_brand', vehicle_brand, new_brand, city, new_city, dated FROM widened
+    UNION ALL SELECT order_key, 'vehicle_model', vehicle_model, new_model, city, new_city, dated FROM widened
+    UNION ALL SELECT order_key, 'transport_mode', transport_mode, new_mode, city, new_city, dated FROM widened
+)
+SELECT order_key, field, old_value, new_value, dated AND city <> '' AS valid_before, dated AND new_city <> '' AS valid_after
+FROM pairs WHERE old_value <> new_value
+""",
+)
+
+STATEMENT_CACHE = _with(
+    REPLIES_CTE,
+    r"""
+, asked AS (
+    SELECT question_id, trim(regexp_replace(lower(question), 'WS+', ' ', 'g'), ' ') AS question_norm FROM chat_questions
+),
+votes AS (
+    SELECT a.question_norm, s.sql, count(*) AS votes, max(r.requested_at) AS latest
+    FROM screened s JOIN replies r USING (reply_id) JOIN asked a ON a.question_id = s.question_id
+    WHERE s.status = 'accepted' AND a.question_norm <> '' GROUP BY ALL
+)
+SELECT question_norm, sql, votes,
+       CAST(sum(votes) OVER (PARTITION BY question_norm) AS BIGINT) AS accepted_replies,
+       (SELECT count(*) FROM asked a WHERE a.question_norm = v.question_norm) AS asks
+FROM votes v
+QUALIFY row_number() OVER (PARTITION BY question_norm ORDER BY votes DESC, latest DESC, sql) = 1
+""".replace("WS", _WS),
+)
+
+ORDERS_AWAITING_DISPATCH = _with(
+    SILVER_CTE,
+    """
+SELECT CAST(day AS DATE) AS date, transport_mode, count(*) AS waiting_orders
+FROM (SELECT transport_mode, unnest(generate_series(CAST(order_date AS TIMESTAMP), shipment_date - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS day
+      FROM silver)
+GROUP BY ALL
+""",
+)

@@ -49,6 +49,9 @@ CASES = {
     "reply_outcomes_by_day": (jobs.reply_outcomes_by_day, sql.REPLY_OUTCOMES_BY_DAY),
     "unanswered_questions": (jobs.unanswered_questions, sql.UNANSWERED_QUESTIONS),
     "question_frequency": (jobs.question_frequency, sql.QUESTION_FREQUENCY),
+    "grammar_change_preview": (jobs.grammar_change_preview, sql.GRAMMAR_CHANGE_PREVIEW),
+    "statement_cache": (jobs.statement_cache, sql.STATEMENT_CACHE),
+    "orders_awaiting_dispatch": (jobs.orders_awaiting_dispatch, sql.ORDERS_AWAITING_DISPATCH),
     "lines_ingested_per_hour_stream": (stream_jobs.lines_ingested_per_hour_stream, sql.LINES_INGESTED_PER_HOUR_STREAM),
     "question_volume_stream": (stream_jobs.question_volume_stream, sql.QUESTION_VOLUME_STREAM),
     "reply_screening_stream": (stream_jobs.reply_screening_stream, sql.REPLY_SCREENING_STREAM),
