@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from narrata.llm.storage import SPACES, WORD, written
+from narrata.llm.storage import WORD, written
 
 #: Parts into which the documents of one source are dealt, in sampling order.
 PARTS = 4096
@@ -18,14 +18,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def text_weight(text: Column) -> Column:
-    """A document's quality weight: the share of its characters that are no symbols, LEAST_WEIGHT at least."""
-    solid = F.translate(text, SPACES, "")
-    plain = F.translate(solid, "#*$%&|<>{}[]\\^~=_@!", "")
-    share = F.try_divide(F.length(plain), F.length(solid))
-    return F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(LEAST_WEIGHT))
-
-
 def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: float, most: float) -> DataFrame:
     """``source, source_size, target`` from ``source, source_size``.
 

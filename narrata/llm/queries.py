@@ -6,7 +6,7 @@ import os
 import secrets
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from narrata.llm import attention, html, mixing, packing, resampling, rules, simhash, toxicity, vectors, warc
@@ -51,9 +51,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html.extract_text(read_input(spark, folder, "pages"))
 
 
+def quality_weight(spark: SparkSession, folder: str) -> Column:
+    """The learned quality of a ``text`` in tenths, so that rounding errors can't change the order of a mix."""
+    rows = toxicity.labelled_sample(read_input(spark, folder, "documents"), read_input(spark, folder, "labels"), "quality", 3_000)
+    return F.round(attention.score_column(F.col("text"), attention.fit(rows)), 1)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words a mix with weighted sources takes from every document."""
-    return mixing.mix(read_input(spark, folder, "documents"), mixing.text_weight(F.col("text")))
+    """How many words a mix with weighted sources takes from every document, those of good quality first."""
+    return mixing.mix(read_input(spark, folder, "documents"), quality_weight(spark, folder))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Toxic texts found by compression distance between two zstandard dictionaries."""
+"""Toxic texts found by how well their words compress with two dictionaries.
+
+One dictionary is a list of words typical of toxic texts, the other is trained
+by zstandard on ordinary text.
+"""
 
 from __future__ import annotations
 

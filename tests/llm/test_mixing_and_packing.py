@@ -1,5 +1,6 @@
 """Source targets, sequence packing and token files on small rows made up for the tests."""
 
+import math
 import os
 import re
 import uuid
@@ -49,6 +50,25 @@ def test_mix_meets_its_targets(spark):
         assert (own.source_size == sizes[source]).all()
 
 
+def test_every_document_is_taken_as_by_hand(spark):
+    # Sizes, sources and weights differ; some weights, ids and sources are null or repeat.
+    rows = [(i if i % 41 else None, "w " * (i * 7 % 23), "ab"[i % 3 == 0] if i % 10 else None, [0.1, 0.5, 1.0, None][i % 4]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, weight double").where("doc_id is not null")
+    hashed = docs.select("*", F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1 << 52)).alias("h")).collect()
+    groups = {}
+    for r in hashed:
+        key = -math.log((r.h + 0.5) / (1 << 52)) / max(r.weight or 0.05, 0.05)
+        groups.setdefault(r.source, []).append((key, r.doc_id, len(r.text.split())))
+    want = {}
+    for source, target in expected_targets({s: sum(n for *_, n in g) for s, g in groups.items()}).items():
+        size = sum(n for *_, n in groups[source])
+        epochs, left = int(target // size), int(target) - int(target // size) * size
+        for _, doc_id, n in sorted(groups[source]):
+            want[doc_id] = epochs * n + min(n, left)
+            left -= min(n, left)
+    assert {r.doc_id: r.taken for r in mixing.mix(docs, F.col("weight"), seed=7).collect()} == want
+
+
 def test_heavier_documents_come_first(spark):
     docs = spark.createDataFrame([(i, "w " * 10, "a" if i % 2 else "b") for i in range(4000)], "doc_id long, text string, source string")
     heavy = F.col("doc_id") % 4 < 2

@@ -4,7 +4,6 @@ import random
 import re
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from narrata.llm import attention, html, rules, surrogates, toxicity
@@ -64,13 +63,22 @@ def test_classifiers_score_every_row(spark):
         assert score(docs.limit(0), labels).count() == 0
 
 
-@pytest.mark.parametrize(
-    ("operator", "column", "least"), [(attention.score_quality, "quality", 0.9), (toxicity.score_toxicity, "toxic", 0.9)]
-)
-def test_held_out_accuracy(spark, data_dir, operator, column, least):
+def held_out_counts(spark, data_dir, operator, column):
+    """Held-out rows by ``(label, predicted)``."""
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
-    scored = operator(docs, labels).where("held_out").join(labels, "doc_id")
-    assert scored.agg(F.avg((F.col("predicted") == F.col(column)).cast("int"))).first()[0] > least
+    scored = operator(docs, labels).where("held_out").join(labels.where(F.col(column).isNotNull()), "doc_id")
+    return {(r[0], r[1]): r[2] for r in scored.groupBy(column, "predicted").count().collect()}
+
+
+def test_quality_of_held_out_texts(spark, data_dir):
+    n = held_out_counts(spark, data_dir, attention.score_quality, "quality")
+    assert n[0, 0] > 0.9 * (n[0, 0] + n.get((0, 1), 0)) and n[1, 1] > 0.9 * (n[1, 1] + n.get((1, 0), 0))
+
+
+def test_toxic_held_out_texts_are_found_without_many_false_alarms(spark, data_dir):
+    n = held_out_counts(spark, data_dir, toxicity.score_toxicity, "toxic")
+    assert n[1, 1] > 0.8 * (n[1, 1] + n.get((1, 0), 0))
+    assert n.get((0, 1), 0) < 0.02 * n[0, 0]
 
 
 def test_gradients_match_differences():
