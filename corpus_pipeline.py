@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from narrata.llm import mixing, packing, simhash, toxicity
-from narrata.llm.queries import surrogate_key, vocabulary_path
+from narrata.llm.queries import quality_weight, surrogate_key, vocabulary_path
 from narrata.llm.storage import written
 from narrata.llm.surrogates import replace_personal_data
 from narrata.llm.tokens import read_added_tokens, read_ranks
@@ -36,7 +36,7 @@ def replace_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.mixed_documents(docs, mixing.text_weight(F.col("text"))).withColumn("n_chars", F.length("text").cast("long"))
+    return mixing.mixed_documents(docs, quality_weight(spark, folder)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
