@@ -14,8 +14,10 @@ from narrata.llm.toxicity import held_out, labelled_sample
 
 PASSAGE_BYTES = 512
 SINGLE, PAIRS = 129, 127  # features of single bytes and of hashed byte pairs
-#: Text encoded at once, to bound a worker's memory.
+#: Text scored at once, to bound a worker's memory.
 CHUNK_BYTES = 2_000_000
+#: Text whose features are counted at once: whole passages.
+SLICE_BYTES = 512 * PASSAGE_BYTES
 
 
 def encode(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -25,7 +27,22 @@ def encode(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     square roots of the shares of its bytes (those beyond ASCII as one) and
     byte pairs (hashed). A text without bytes has one passage of zeros.
     """
-    raw = [(t or "").encode() for t in texts]
+    rows, counts, held, size = [], [], [], 0
+    for text in texts:
+        raw = (text or "").encode()
+        counts.append(max(1, -(-len(raw) // PASSAGE_BYTES)))
+        for start in range(0, max(1, len(raw)), SLICE_BYTES):
+            held.append(raw[start : start + SLICE_BYTES])
+            size += len(held[-1])
+            if size >= SLICE_BYTES:
+                rows.append(_features(held))
+                held, size = [], 0
+    rows.append(_features(held))
+    return np.concatenate(rows), np.array(counts, np.int64)
+
+
+def _features(raw: list[bytes]) -> np.ndarray:
+    """The features of ``encode`` for runs of whole passages. Takes some 50 bytes of memory for each of theirs."""
     sizes = np.array([len(b) for b in raw], np.int64)
     counts = np.maximum(1, -(-sizes // PASSAGE_BYTES))
     first = np.cumsum(counts) - counts
@@ -39,7 +56,7 @@ def encode(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     both = np.bincount(passage[:-1][same] * width + pair[same], minlength=total * width)
     x = (single + both).reshape(total, width).astype(np.float32)
     size = np.maximum(1, x[:, :SINGLE].sum(axis=1, keepdims=True))
-    return np.sqrt(x / size), counts
+    return np.sqrt(x / size)
 
 
 @dataclass

@@ -100,12 +100,14 @@ class ToxicityModel:
 def _distinct_texts(rows: Iterable[tuple[str | None, int]]) -> list[tuple[list[bytes], int]]:
     """Windows and label of each text that isn't a near copy of an earlier one.
 
-    Copies would make words of one text look typical of its label.
+    Copies would make words of one text look typical of its label. Equal
+    windows are one object, which keeps the texts small in memory.
     """
     seen: set[tuple[int, int]] = set()
+    known: dict[bytes, bytes] = {}
     out = []
     for text, label in rows:
-        words = windows(text)
+        words = [known.setdefault(w, w) for w in windows(text)]
         h = np.array([zlib.crc32(b" ".join(words[i : i + 3])) for i in range(max(1, len(words) - 2))], np.uint64)
         marks = {(k, int(((h * np.uint64(2 * k + 2654435761)) & np.uint64(0xFFFFFFFF)).min())) for k in range(4)}
         if not marks & seen:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -199,3 +200,40 @@ def test_punctuation_tells_addresses_apart(spark):
     docs = spark.createDataFrame(list(enumerate(private)), "doc_id long, text string")
     got = [r.text for r in surrogates.replace_personal_data(docs, "k").orderBy("doc_id").collect()]
     assert len(set(got[:6])) == 6 and got[6] == got[7].replace("-", "")
+
+
+def traced_peak(function, *args):
+    """What the function returns, and the most memory it held, in bytes."""
+    tracemalloc.start()
+    try:
+        return function(*args), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def texts_of_few_words(*sizes):
+    """Made-up texts of so many words, drawn from 300, that no text is a near copy of another."""
+    rng = random.Random(5)
+    words = [f"{a}{b}{i}" for a in "river stone cloud table green letter".split() for b in "ing er ly ed s".split() for i in range(10)]
+    return [" ".join(rng.choices(words, k=n)) for n in sizes]
+
+
+def test_encoding_takes_a_small_multiple_of_the_texts_in_memory():
+    texts = texts_of_few_words(200_000, *[500] * 600)
+    assert traced_peak(attention.encode, texts)[1] < 12 * sum(map(len, texts))
+
+
+def test_words_of_texts_to_learn_from_take_little_memory():
+    texts = texts_of_few_words(*[500] * 600)
+    found, peak = traced_peak(toxicity._distinct_texts, [(t, 0) for t in texts])
+    assert len(found) > 550 and peak < 3 * sum(map(len, texts))
+
+
+def test_long_texts_are_encoded_like_their_passages():
+    long = "".join(random.Random(6).choices("abcdefg \n", k=2 * attention.SLICE_BYTES))
+    x, counts = attention.encode([None, long, "", "end"])
+    passages = [long[i : i + attention.PASSAGE_BYTES] for i in range(0, len(long), attention.PASSAGE_BYTES)]
+    assert counts.tolist() == [1, len(passages), 1, 1] and len(x) == len(passages) + 3
+    for i in range(0, len(passages), 37):
+        assert (x[1 + i] == attention.encode([passages[i]])[0][0]).all()
+    assert not x[0].any() and not x[-2].any() and x[-1].any()
